@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import climate, words
+from cairn.operators import climate, linkgraph, words
 from cairn.session import state_folder
 from cairn.sources.weather import temperature_readings
 from cairn.streaming.keyed import latest, run_to_table
@@ -72,3 +72,44 @@ def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts kept current while text lines arrive."""
     lines = stream_table(spark, folder, CORPUS_SCHEMA, glob="corpus_lines.parquet")
     return maintain_word_count(lines, state_folder(spark, "streaming_word_count"))
+
+
+DUMP_SCHEMA = "file_name string, line string"
+
+
+def maintain_link_graph(lines: DataFrame, folder: str) -> DataFrame:
+    """Consume dump ``lines`` into ``folder`` and return the current adjacency lists.
+
+    Each micro-batch parses its lines once and writes the kept records to
+    ``folder/records/batch_id=N`` and the discarded lines with their reason to
+    ``folder/quarantine/batch_id=N``; a retried batch overwrites its own folders, so nothing
+    is lost or repeated. The adjacency lists merge the records of a page across batches.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        classified = linkgraph.classify(batch.select("file_name", "line")).persist()
+        try:
+            kept = linkgraph.with_targets(classified.where(F.col("reason").isNull()))
+            kept.write.mode("overwrite").parquet(f"{folder}/records/batch_id={batch_id}")
+            bad = linkgraph.quarantine(classified)
+            bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
+        finally:
+            classified.unpersist()
+
+    query = (
+        lines.writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    records = lines.sparkSession.read.parquet(f"{folder}/records").select("page", "targets")
+    return linkgraph.adjacency(records)
+
+
+def streaming_link_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjacency lists kept current while dump lines arrive."""
+    lines = stream_table(spark, folder, DUMP_SCHEMA, glob="wiki_dump.parquet")
+    return maintain_link_graph(lines, state_folder(spark, "streaming_link_graph"))

@@ -44,3 +44,19 @@ def test_station_means_stream(spark, sf001, scratch):
 def test_registered_streams(spark, sf001):
     assert rows(jobs.streaming_yearly_means(spark, sf001)) == rows(climate.station_yearly_means(spark, sf001))
     assert rows(jobs.streaming_station_means(spark, sf001)) == rows(climate.station_means(spark, sf001))
+
+
+def test_link_graph_stream_across_restart(spark, sf001, scratch):
+    from cairn.plans import links
+
+    landing = os.path.join(scratch, "landing")
+    dump = spark.read.parquet(f"{sf001}/wiki_dump.parquet")
+    first, second = dump.randomSplit([0.5, 0.5], seed=11)
+    _land(first, landing, 2)
+    state = os.path.join(scratch, "state")
+    jobs.maintain_link_graph(jobs.stream_table(spark, landing, jobs.DUMP_SCHEMA), state)
+    _land(second, landing, 2)
+    result = jobs.maintain_link_graph(jobs.stream_table(spark, landing, jobs.DUMP_SCHEMA), state)
+    assert rows(result) == rows(links.adjacency(spark, sf001))
+    bad = spark.read.parquet(os.path.join(state, "quarantine")).count()
+    assert bad == links.malformed_pages(spark, sf001).count()
