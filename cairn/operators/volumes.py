@@ -225,38 +225,60 @@ def extract(layers: DataFrame, centre_rows: DataFrame, shape=(3, 3, 3), limit: i
     return replicas.groupBy(*keys).cogroup(requests.groupBy(*keys)).applyInPandas(cut, PATCH_SCHEMA)
 
 
-def _source_index(t: int, X: int, Y: int, Z: int) -> str:
-    """SQL for the input index read by output index ``i`` under transform ``t``."""
-    B = X if t in (2, 3, 6, 7) else Y
-    a, b, c = f"(i div {B * Z})", f"((i div {Z}) % {B})", f"(i % {Z})"
-    # output (a, b) reads input (x, y), per transform = 2*quarter_turns + mirrored
-    x, y = {
-        0: (a, b),
-        1: (f"({X - 1} - {a})", b),
-        2: (b, f"({Y - 1} - {a})"),
-        3: (b, a),
-        4: (f"({X - 1} - {a})", f"({Y - 1} - {b})"),
-        5: (a, f"({Y - 1} - {b})"),
-        6: (f"({X - 1} - {b})", a),
-        7: (f"({X - 1} - {b})", f"({Y - 1} - {a})"),
-    }[t]
-    return f"(({x}) * {Y} + {y}) * {Z} + {c}"
-
-
-def transformed(shape, column: str = "neighbours", transform: str = "transform") -> Column:
-    """The patch in ``column`` under the transform numbered in ``transform`` (0..7)."""
+def permutations(shape) -> list[list[int]]:
+    """For each transform 0..7, the input index read by every output index."""
     X, Y, Z = check_shape(shape)
-    cases = " ".join(
-        f"WHEN {t} THEN transform({column}, (v, i) -> {column}[{_source_index(t, X, Y, Z)}])"
-        for t in range(1, 8)
-    )
-    return F.expr(f"CASE {transform} WHEN 0 THEN {column} {cases} END")
+    out = []
+    for t in range(8):
+        B = X if t in (2, 3, 6, 7) else Y
+        table = []
+        for i in range(X * Y * Z):
+            a, b, c = i // (B * Z), (i // Z) % B, i % Z
+            x, y = {
+                0: (a, b), 1: (X - 1 - a, b), 2: (b, Y - 1 - a), 3: (b, a),
+                4: (X - 1 - a, Y - 1 - b), 5: (a, Y - 1 - b), 6: (X - 1 - b, a), 7: (X - 1 - b, Y - 1 - a),
+            }[t]
+            table.append((x * Y + y) * Z + c)
+        out.append(table)
+    return out
 
 
 def augment(patches: DataFrame, shape=(3, 3, 3)) -> DataFrame:
-    """Eight rows per patch: four quarter-turns in x-y, each with and without a mirror."""
-    with_t = patches.withColumn("transform", F.explode(F.sequence(F.lit(0), F.lit(7))))
-    return with_t.withColumn("neighbours", transformed(shape))
+    """Eight rows per patch: four quarter-turns in x-y, each with and without a mirror.
+
+    Each transform is a fixed permutation of the flat patch, applied to a whole Arrow batch
+    at once with one NumPy gather over the list values (no per-element interpreted lambdas).
+    Output columns: those of ``patches`` with ``transform`` inserted before ``neighbours``.
+    """
+    X, Y, Z = check_shape(shape)
+    n = X * Y * Z
+    perms = permutations(shape)
+    others = [c for c in patches.columns if c != "neighbours"]
+    fields = [f for f in patches.schema.fields if f.name != "neighbours"]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
+    schema = f"{schema}, transform int, neighbours array<smallint>" if schema else "transform int, neighbours array<smallint>"
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        tables = [np.asarray(p, dtype=np.int64) for p in perms]
+        for batch in batches:
+            rows = batch.num_rows
+            if rows == 0:
+                continue
+            lists = batch.column(batch.schema.get_field_index("neighbours"))
+            if lists.null_count or not (lists.value_lengths().to_numpy() == n).all():
+                raise ValueError(f"every patch must hold {n} values")
+            values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int16, copy=False).reshape(rows, n)
+            offsets = pa.array(np.arange(0, rows * n + 1, n, dtype=np.int32))
+            kept = [batch.column(batch.schema.get_field_index(c)) for c in others]
+            for t in range(8):
+                moved = pa.ListArray.from_arrays(offsets, pa.array(values[:, tables[t]].reshape(-1), pa.int16()))
+                label = pa.array(np.full(rows, t, dtype=np.int32))
+                yield pa.RecordBatch.from_arrays(kept + [label, moved], names=others + ["transform", "neighbours"])
+
+    return patches.select(*others, "neighbours").mapInArrow(run, schema)
 
 
 def uniform(seed: int, salt: str, *keys: str) -> Column:
@@ -302,6 +324,13 @@ def previews(exemplar_rows: DataFrame, shape=(3, 3, 3)) -> DataFrame:
 
 
 def json_lines(examples: DataFrame) -> DataFrame:
-    """``{"label":L,"neighbours":[...]}`` per example, kept beside its transform."""
-    body = F.to_json(F.struct(F.col("label").cast("int").alias("label"), F.col("neighbours").alias("neighbours")))
+    """``{"label":L,"neighbours":[...]}`` per example, kept beside its transform.
+
+    Built with code-generated string functions; the values are integers, so no escaping is
+    needed.
+    """
+    body = F.concat(
+        F.lit('{"label":'), F.col("label").cast("string"),
+        F.lit(',"neighbours":['), F.array_join(F.col("neighbours").cast("array<string>"), ","), F.lit("]}"),
+    )
     return examples.select(F.col("transform").cast("int").alias("transform"), body.alias("line"))
