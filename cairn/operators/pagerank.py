@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 def weighted_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """Collapse repeated (src, dst) links into one row with weight ``w``; self-links dropped."""
-    parts = partitions or edges.sparkSession.sparkContext.defaultParallelism
+    parts = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         edges.where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
