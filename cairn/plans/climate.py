@@ -110,6 +110,17 @@ def station_means_from_totals(spark: SparkSession, folder: str) -> DataFrame:
     return climate.means_from_totals(kept, "station")
 
 
+def station_yearly_means_from_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Means per station and year over saved totals plus the delivered lines.
+
+    The yearly view a user reads after an upsert: years that only the saved totals cover keep
+    their means, years in both combine their sums and counts.
+    """
+    merged = station_totals_upsert(spark, folder)
+    kept = merged.where((F.col("tmin_count") > 0) | (F.col("tmax_count") > 0))
+    return climate.means_from_totals(kept, "station", "year")
+
+
 def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """First and last year, years covered and reading counts per station."""
     return climate.coverage(_yearly_totals(spark, folder))
@@ -268,3 +279,18 @@ SELECT station,
        CASE WHEN sum(tmax_count) > 0 THEN sum(tmax_sum)::DOUBLE / sum(tmax_count) END AS mean_tmax
 FROM m GROUP BY station HAVING sum(tmin_count) > 0 OR sum(tmax_count) > 0
 """
+
+STATION_YEARLY_MEANS_FROM_TOTALS_SQL = _YEARLY_TOTALS_SQL + """
+, m AS (
+  SELECT coalesce(p.station, y.station) AS station, coalesce(p.year, y.year) AS year,
+         coalesce(p.tmin_sum, 0) + coalesce(y.tmin_sum, 0) AS tmin_sum,
+         coalesce(p.tmin_count, 0) + coalesce(y.tmin_count, 0) AS tmin_count,
+         coalesce(p.tmax_sum, 0) + coalesce(y.tmax_sum, 0) AS tmax_sum,
+         coalesce(p.tmax_count, 0) + coalesce(y.tmax_count, 0) AS tmax_count
+  FROM station_totals_prior p FULL OUTER JOIN y ON p.station = y.station AND p.year = y.year
+)
+SELECT station, year,
+       CASE WHEN tmin_count > 0 THEN tmin_sum::DOUBLE / tmin_count END AS mean_tmin,
+       CASE WHEN tmax_count > 0 THEN tmax_sum::DOUBLE / tmax_count END AS mean_tmax
+FROM m WHERE tmin_count > 0 OR tmax_count > 0
+"""

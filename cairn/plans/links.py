@@ -187,6 +187,11 @@ def top_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return pr.top_k(pagerank(spark, folder), k)
 
 
+def top_pages_alpha_02(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The top-k list with jump probability 0.2, the value of the MapReduce ranking job."""
+    return pr.top_k(pagerank(spark, folder, alpha=0.2), k)
+
+
 def _load(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -21,6 +21,7 @@ ORACLE_CASES = [
     (plans.station_coverage, plans.STATION_COVERAGE_SQL),
     (plans.station_totals_upsert, plans.STATION_TOTALS_UPSERT_SQL),
     (plans.station_means_from_totals, plans.STATION_MEANS_FROM_TOTALS_SQL),
+    (plans.station_yearly_means_from_totals, plans.STATION_YEARLY_MEANS_FROM_TOTALS_SQL),
 ]
 
 

@@ -138,3 +138,11 @@ def test_fixture_view_round_trip(spark, sf001, scratch):
     lines.write.parquet(os.path.join(scratch, "wiki_dump.parquet"))
     got = plans.link_edges(spark, scratch)
     assert got.exceptAll(links).count() == 0 and links.exceptAll(got).count() == 0
+
+
+def test_alpha_02_top(spark, scratch):
+    folder = _graph_dump(spark, scratch)
+    top = plans.top_pages_alpha_02(spark, folder).orderBy("position").collect()
+    ranks = {r.id: r.rank for r in plans.pagerank(spark, folder, alpha=0.2).collect()}
+    assert [r.id for r in top][:2] == ["C", "B"]
+    assert all(r.rank == ranks[r.id] for r in top)
