@@ -109,14 +109,41 @@ def label_counts(layers: DataFrame, signed_bytes: bool = False) -> DataFrame:
     return totals.where(F.col("voxels") > 0)
 
 
-def centres(layers: DataFrame, shape=(3, 3, 3), signed_bytes: bool = False) -> DataFrame:
+def _keep_draw():
+    """A repeatable uniform draw in [0, 1) per voxel position, in NumPy (splitmix64 finaliser)."""
+
+    def draw(np, seed, stack_id, xs, ys, zs):
+        with np.errstate(over="ignore"):
+            h = np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(stack_id) * np.uint64(0xBF58476D1CE4E5B9)
+            h = h + (xs.astype(np.uint64) | (ys.astype(np.uint64) << np.uint64(21)) | (zs.astype(np.uint64) << np.uint64(42)))
+            h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+            h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+            h = h ^ (h >> np.uint64(31))
+        return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+
+    return draw
+
+
+_numpy_draw = _keep_draw()
+
+
+def centres(
+    layers: DataFrame,
+    shape=(3, 3, 3),
+    signed_bytes: bool = False,
+    keep_fraction: float | None = None,
+    seed: int = 0,
+) -> DataFrame:
     """Voxels with a known label whose whole neighbourhood lies inside the volume.
 
     Columns ``stack_id, x, y, z, label, brightness, width``. Border layers are dropped by a
-    Spark filter before any Python runs.
+    Spark filter before any Python runs. With ``keep_fraction`` each centre is kept
+    independently with that probability, decided by a hash of seed and position inside the
+    same NumPy pass, so discarded centres never leave the Python worker.
     """
     X, Y, Z = check_shape(shape)
     label_of = _numpy_labels
+    draw = _numpy_draw
     interior = (F.col("z") >= Z // 2) & (F.col("z") < F.col("depth") - Z // 2)
 
     def find(batches):
@@ -135,6 +162,10 @@ def centres(layers: DataFrame, shape=(3, 3, 3), signed_bytes: bool = False) -> D
                 mask[Y // 2 : h - Y // 2, X // 2 : w - X // 2] = True
                 mask &= labels != UNKNOWN
                 ys, xs = np.nonzero(mask)
+                if keep_fraction is not None:
+                    zs = np.full(len(xs), row.z, dtype=np.int64)
+                    keep = draw(np, seed, row.stack_id, xs, ys, zs) < keep_fraction
+                    ys, xs = ys[keep], xs[keep]
                 yield pd.DataFrame({
                     "stack_id": np.full(len(xs), row.stack_id, dtype=np.int64),
                     "x": xs.astype(np.int32),
@@ -153,13 +184,27 @@ def _band_height(width: Column, values_per_patch: int, limit: int) -> Column:
     return F.greatest(F.lit(1), F.floor(F.lit(limit) / (width * F.lit(values_per_patch)))).cast("int")
 
 
-def extract(layers: DataFrame, centre_rows: DataFrame, shape=(3, 3, 3), limit: int = MAX_VALUES_PER_GROUP) -> DataFrame:
+# Largest request-key set that is broadcast to prune layer slices before the cut.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def extract(
+    layers: DataFrame,
+    centre_rows: DataFrame,
+    shape=(3, 3, 3),
+    limit: int = MAX_VALUES_PER_GROUP,
+    max_requests: int | None = None,
+) -> DataFrame:
     """Cut the brightness neighbourhood of every centre (``stack_id, x, y, z, label, width``).
 
     Each brightness layer is sent to the centre layers within Z//2 of it and, within those,
     to bands of B centre rows, sliced to the rows the band needs; each (stack, centre layer,
     band) group then holds at most Z slices and ``limit`` output values, however large the
     stacks are. The cut runs in NumPy on the co-grouped slices and centre requests.
+
+    ``max_requests`` is a proven bound on the number of centres (a sample's cap). Then the
+    slices are first semi-joined with the requested group keys, broadcast since there are at
+    most that many, so only slices some centre needs are shuffled.
     """
     X, Y, Z = check_shape(shape)
     n = X * Y * Z
@@ -222,6 +267,11 @@ def extract(layers: DataFrame, centre_rows: DataFrame, shape=(3, 3, 3), limit: i
         })
 
     keys = ["stack_id", "zc", "band"]
+    if max_requests is not None:
+        wanted = requests.select(*keys).distinct()
+        if max_requests <= MAX_BROADCAST_KEYS:
+            wanted = F.broadcast(wanted)
+        replicas = replicas.join(wanted, keys, "left_semi")
     return replicas.groupBy(*keys).cogroup(requests.groupBy(*keys)).applyInPandas(cut, PATCH_SCHEMA)
 
 
@@ -297,6 +347,19 @@ def sample(rows: DataFrame, fraction: float, n: int, seed: int, keys=("stack_id"
     return kept.orderBy(uniform(seed, "pick", *keys), *keys).limit(n)
 
 
+def sample_centres(
+    layers: DataFrame, shape, fraction: float, n: int, seed: int, signed_bytes: bool = False
+) -> DataFrame:
+    """Patch centres kept with probability ``fraction``, then at most ``n`` of those.
+
+    The first draw happens while the centres are found; the cap orders the kept centres by a
+    second seeded hash (a per-partition top-n and one merge of n rows).
+    """
+    kept = centres(layers, shape, signed_bytes, keep_fraction=fraction, seed=seed)
+    keys = ("stack_id", "x", "y", "z")
+    return kept.orderBy(uniform(seed, "pick", *keys), *keys).limit(n)
+
+
 def exemplars(patches: DataFrame, seed: int, keys=("stack_id", "x", "y", "z")) -> DataFrame:
     """One patch per label, chosen by a seeded hash, without collecting any group."""
     cols = [c for c in patches.columns]

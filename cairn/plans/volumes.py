@@ -68,8 +68,8 @@ def sampled_patches(
 ) -> DataFrame:
     """Sample centres first, then cut only their patches: the same rows as cutting all
     patches and sampling them, at a tenth of the work or less."""
-    picked = vol.sample(vol.centres(layers, shape), fraction, n, seed)
-    return vol.extract(layers, picked, shape)
+    picked = vol.sample_centres(layers, shape, fraction, n, seed)
+    return vol.extract(layers, picked, shape, max_requests=n)
 
 
 def sample_patches(

@@ -152,6 +152,11 @@ def test_sample_is_repeatable(spark, sf001):
     assert abs(k - 0.1 * total) <= 4 * (0.09 * total) ** 0.5
     small = plans.sample_patches(spark, sf001, n=10, seed=5).count()
     assert small == 10
+    share_all = plans.patch_centres(spark, sf001).agg(F.avg((F.col("label") == 1).cast("double"))).first()[0]
+    sampled = plans.sample_patches(spark, sf001, seed=5)
+    share = sampled.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0]
+    assert abs(share - share_all) <= 4 * (share_all * (1 - share_all) / k) ** 0.5
+    assert sampled.dropDuplicates(["stack_id", "x", "y", "z"]).count() == k
 
 
 def test_previews_rebuild_exemplars(spark, sf001):
