@@ -78,6 +78,22 @@ def _load(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _save(df: DataFrame, path: str) -> tuple[float, float | None]:
+    """Write a round and return its dangling mass and total change, observed by the write job
+    itself (result-stage metrics count each task once, retries included)."""
+    from pyspark.sql import Observation
+
+    seen = Observation()
+    observed = df.observe(
+        seen,
+        F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        F.sum("change").alias("change"),
+    )
+    observed.write.parquet(path)
+    metrics = seen.get
+    return float(metrics["dangling"]), metrics["change"]
+
+
 def iterate(
     spark: SparkSession,
     weighted: DataFrame,
@@ -98,26 +114,28 @@ def iterate(
     """
     weighted = weighted.checkpoint()
     state = _load(spark, f"{state_dir}/round=0")
+    delta = None
     if state is None:
-        start.select("id", "rank", "out_degree", F.lit(None).cast("double").alias("change")).write.parquet(
-            f"{state_dir}/round=0"
-        )
+        first = start.select("id", "rank", "out_degree", F.lit(None).cast("double").alias("change"))
+        delta, _ = _save(first, f"{state_dir}/round=0")
         state = spark.read.parquet(f"{state_dir}/round=0")
     n = state.count()
     limit = max_rounds if tolerance is not None else rounds
     done = 0
     for k in range(1, limit + 1):
-        saved = _load(spark, f"{state_dir}/round={k}")
+        path = f"{state_dir}/round={k}"
+        saved = _load(spark, path)
         if saved is None:
-            nxt = step(weighted, state, n, dangling_mass(state), alpha)
-            nxt.write.parquet(f"{state_dir}/round={k}")
-            saved = spark.read.parquet(f"{state_dir}/round={k}")
+            if delta is None:
+                delta = dangling_mass(state)
+            delta, change = _save(step(weighted, state, n, delta, alpha), path)
+            saved = spark.read.parquet(path)
+        else:
+            delta, change = None, saved.agg(F.sum("change")).first()[0]
         done = k
         state = saved
-        if tolerance is not None:
-            change = saved.agg(F.sum("change")).first()[0]
-            if change is not None and change < tolerance:
-                break
+        if tolerance is not None and change is not None and change < tolerance:
+            break
     return state, done
 
 

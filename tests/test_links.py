@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +147,41 @@ def test_alpha_02_top(spark, scratch):
     ranks = {r.id: r.rank for r in plans.pagerank(spark, folder, alpha=0.2).collect()}
     assert [r.id for r in top][:2] == ["C", "B"]
     assert all(r.rank == ranks[r.id] for r in top)
+
+
+def _numpy_pagerank(vertices, edges, alpha, rounds=None, tolerance=None):
+    index = {v: i for i, v in enumerate(sorted(vertices))}
+    n = len(index)
+    src = np.array([index[s] for s, d in edges if s != d], dtype=np.int64)
+    dst = np.array([index[d] for s, d in edges if s != d], dtype=np.int64)
+    degree = np.bincount(src, minlength=n).astype(float)
+    rank = np.full(n, 1.0 / n)
+    done = 0
+    while True:
+        share = np.where(degree[src] > 0, rank[src] / np.maximum(degree[src], 1), 0.0)
+        incoming = np.bincount(dst, weights=share, minlength=n)
+        delta = rank[degree == 0].sum()
+        new = alpha / n + (1 - alpha) * (incoming + delta / n)
+        change = np.abs(new - rank).sum()
+        rank, done = new, done + 1
+        if rounds is not None and done == rounds:
+            break
+        if tolerance is not None and (change < tolerance or done == 200):
+            break
+    return {v: rank[i] for v, i in index.items()}, done
+
+
+def test_pagerank_brute_force(spark, sf001):
+    edges = [(r.src, r.dst) for r in plans.link_edges(spark, sf001).collect()]
+    names = {r.id for r in plans.vertices(spark, sf001).collect()}
+    want, _ = _numpy_pagerank(names, edges, 0.15, rounds=10)
+    got = {r.id: r.rank for r in plans.pagerank(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-12
+    fixed, _ = _numpy_pagerank(names, edges, 0.15, tolerance=1e-12)
+    conv = plans.pagerank_converged(spark, sf001).collect()
+    assert len({r.rounds for r in conv}) == 1
+    assert max(abs(r.rank - fixed[r.id]) for r in conv) < 1e-9
+    top = plans.top_pages(spark, sf001).orderBy("position").collect()
+    ranked = sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
+    assert [r.id for r in top] == [k for k, _ in ranked]
