@@ -294,3 +294,13 @@ SELECT station, year,
        CASE WHEN tmax_count > 0 THEN tmax_sum::DOUBLE / tmax_count END AS mean_tmax
 FROM m WHERE tmin_count > 0 OR tmax_count > 0
 """
+
+STATION_YEAR_SERIES_SQL = _TEMPERATURE_READINGS_SQL + """
+, y AS (
+  SELECT station, CAST(year(obs_date) AS INTEGER) AS year,
+         sum(tmin)::DOUBLE / count(tmin) AS mean_tmin, sum(tmax)::DOUBLE / count(tmax) AS mean_tmax
+  FROM t WHERE obs_date IS NOT NULL GROUP BY station, year(obs_date)
+)
+SELECT station, list(struct_pack(year := year, mean_tmin := mean_tmin, mean_tmax := mean_tmax) ORDER BY year) AS series
+FROM y GROUP BY station
+"""

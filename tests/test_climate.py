@@ -22,6 +22,7 @@ ORACLE_CASES = [
     (plans.station_totals_upsert, plans.STATION_TOTALS_UPSERT_SQL),
     (plans.station_means_from_totals, plans.STATION_MEANS_FROM_TOTALS_SQL),
     (plans.station_yearly_means_from_totals, plans.STATION_YEARLY_MEANS_FROM_TOTALS_SQL),
+    (plans.station_year_series, plans.STATION_YEAR_SERIES_SQL),
 ]
 
 
