@@ -22,13 +22,17 @@ from pyspark.sql.utils import AnalysisException
 
 
 def weighted_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Collapse repeated (src, dst) links into one row with weight ``w``; self-links dropped."""
+    """Collapse repeated (src, dst) links into one row with weight ``w``; self-links dropped.
+
+    Partitioning by ``src`` first also satisfies the grouping, so this costs one exchange, and
+    the result stays partitioned by source for the joins of every round.
+    """
     parts = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         edges.where(F.col("src") != F.col("dst"))
+        .repartition(parts, "src")
         .groupBy("src", "dst")
         .agg(F.count("*").alias("w"))
-        .repartition(parts, "src")
     )
 
 

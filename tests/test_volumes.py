@@ -212,3 +212,19 @@ def test_class_balance(spark, small):
     per_label = {r.label: r["count"] for r in plans.extract_patches(spark, folder).groupBy("label").count().collect()}
     for (t, label), n in balance.items():
         assert n == per_label[label]
+
+
+def test_training_job_writes_everything(spark, small, scratch):
+    folder, volumes = small
+    pages = spark.read.parquet(os.path.join(folder, "stack_pages.parquet"))
+    out, previews, rejected = (os.path.join(scratch, p) for p in ("examples", "previews", "rejected"))
+    plans.run_training_set(spark, pages, out, previews, rejected, shape=(3, 3, 3), fraction=0.5, n=40, seed=1)
+    assert sorted(d for d in os.listdir(out) if d.startswith("transform=")) == [f"transform={t}" for t in range(8)]
+    examples = spark.read.json(out)
+    counts = {r.transform: r["count"] for r in examples.groupBy("transform").count().collect()}
+    assert len(set(counts.values())) == 1 and 0 < next(iter(counts.values())) <= 40
+    assert {r.stack_id: r.reason for r in spark.read.parquet(rejected).collect()} == {3: "missing_page"}
+    names = sorted(os.listdir(previews))
+    assert names and all(n.endswith(("output_image_fg.tiff", "output_image_bg.tiff")) for n in names)
+    with open(os.path.join(previews, names[0]), "rb") as fh:
+        assert tiff.decode(fh.read())[0][:2] == (3, 3)
