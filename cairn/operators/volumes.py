@@ -28,15 +28,16 @@ def check_shape(shape: tuple[int, int, int]) -> tuple[int, int, int]:
     return tuple(int(s) for s in shape)
 
 
-def label(distance: Column, signed_bytes: bool = False) -> Column:
-    """1 (foreground) for distance 0..1, 0 (background) above 3, -1 (unknown) otherwise.
+def label(distance: Column, signed_bytes: bool = False, fg_max: int = 1, bg_above: int = 3) -> Column:
+    """1 (foreground) for distance 0..fg_max, 0 (background) above bg_above, -1 (unknown)
+    otherwise.
 
     With ``signed_bytes`` the byte is read as -128..127, so 128..255 become unknown.
     """
     d = F.when(distance >= 128, distance - 256).otherwise(distance) if signed_bytes else distance
     return (
-        F.when((d >= 0) & (d <= 1), F.lit(FOREGROUND))
-        .when(d > 3, F.lit(BACKGROUND))
+        F.when((d >= 0) & (d <= fg_max), F.lit(FOREGROUND))
+        .when(d > bg_above, F.lit(BACKGROUND))
         .otherwise(F.lit(UNKNOWN))
     )
 
@@ -293,6 +294,49 @@ def permutations(shape) -> list[list[int]]:
     return out
 
 
+def _apply_permutation(patches: DataFrame, table: list[int], n: int) -> DataFrame:
+    others = [c for c in patches.columns if c != "neighbours"]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in patches.schema.fields if f.name != "neighbours")
+    schema = f"{schema}, neighbours array<smallint>" if schema else "neighbours array<smallint>"
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        index = np.asarray(table, dtype=np.int64)
+        for batch in batches:
+            rows = batch.num_rows
+            if rows == 0:
+                continue
+            lists = batch.column(batch.schema.get_field_index("neighbours"))
+            values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int16, copy=False).reshape(rows, n)
+            offsets = pa.array(np.arange(0, rows * n + 1, n, dtype=np.int32))
+            moved = pa.ListArray.from_arrays(offsets, pa.array(values[:, index].reshape(-1), pa.int16()))
+            kept = [batch.column(batch.schema.get_field_index(c)) for c in others]
+            yield pa.RecordBatch.from_arrays(kept + [moved], names=others + ["neighbours"])
+
+    return patches.select(*others, "neighbours").mapInArrow(run, schema)
+
+
+def rotate(patches: DataFrame, shape, degrees: int) -> DataFrame:
+    """Turn every patch by 0, 90, 180 or 270 degrees in the x-y plane; 0 is the identity.
+
+    A 90 or 270 degree turn of an X by Y patch gives a Y by X patch.
+    """
+    if degrees not in (0, 90, 180, 270):
+        raise ValueError(f"rotation must be 0, 90, 180 or 270 degrees, not {degrees}")
+    if degrees == 0:
+        return patches
+    X, Y, Z = check_shape(shape)
+    return _apply_permutation(patches, permutations(shape)[2 * (degrees // 90)], X * Y * Z)
+
+
+def mirror(patches: DataFrame, shape) -> DataFrame:
+    """Reverse the first axis of every patch of the given (possibly rotated) shape."""
+    X, Y, Z = check_shape(shape)
+    return _apply_permutation(patches, permutations(shape)[1], X * Y * Z)
+
+
 def augment(patches: DataFrame, shape=(3, 3, 3)) -> DataFrame:
     """Eight rows per patch: four quarter-turns in x-y, each with and without a mirror.
 

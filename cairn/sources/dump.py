@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.sources.lines import read_lines
+
 
 def split_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Cut each line at its first ``:`` into ``page`` and ``html``; lines without one are dropped.
@@ -24,3 +26,8 @@ def split_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def is_article(page: F.Column) -> F.Column:
     """Article pages have a non-empty name without ``~``."""
     return (page != "") & ~page.contains("~")
+
+
+def read_pages(spark: SparkSession, *paths: str) -> DataFrame:
+    """``(file_name, page, html)`` records of dump files (``.bz2`` is read in parallel splits)."""
+    return split_records(read_lines(spark, *paths))

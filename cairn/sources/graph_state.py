@@ -56,11 +56,14 @@ def read_state_text(spark: SparkSession, *paths: str) -> DataFrame:
     return parse_state_lines(spark.read.text(list(paths)), "value")
 
 
-def leaderboard_lines(top: DataFrame) -> DataFrame:
-    """``position<TAB>id: rank`` lines of a top-k list."""
-    return top.select(
-        "position",
-        F.concat(
-            F.col("position").cast("string"), F.lit("\t"), F.col("id"), F.lit(": "), F.col("rank").cast("string")
-        ).alias("line"),
-    )
+def leaderboard_lines(top: DataFrame, style: str = "tab") -> DataFrame:
+    """Lines of a top-k list: ``position<TAB>id: rank`` (``style='tab'``) or ``(id,rank)``
+    (``style='tuple'``), kept beside their position for ordered writing."""
+    rank = F.col("rank").cast("string")
+    if style == "tab":
+        line = F.concat(F.col("position").cast("string"), F.lit("\t"), F.col("id"), F.lit(": "), rank)
+    elif style == "tuple":
+        line = F.concat(F.lit("("), F.col("id"), F.lit(","), rank, F.lit(")"))
+    else:
+        raise ValueError(f"style must be 'tab' or 'tuple', not {style!r}")
+    return top.select("position", line.alias("line"))

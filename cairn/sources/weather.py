@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import SparkSession
+
 from cairn.functions.values import compact_date, strict_long
+from cairn.sources.lines import read_lines
 
 # Elements that carry temperatures, compared case-sensitively.
 TEMPERATURE_ELEMENTS = ("TMIN", "TMAX")
@@ -54,3 +57,8 @@ def temperature_readings(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .withColumn("value", strict_long(F.get(fields, 3)))
         .withColumn("obs_date", compact_date(F.get(fields, 1)))
     )
+
+
+def read_readings(spark: SparkSession, *paths: str) -> DataFrame:
+    """Typed readings from headerless CSV files or folders (see ``parse_readings``)."""
+    return parse_readings(read_lines(spark, *paths))

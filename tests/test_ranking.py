@@ -78,3 +78,12 @@ def test_leaderboard_lines(spark, sf001):
     top = plans.top_k_ranks(spark, sf001).orderBy("position").collect()
     assert len(lines) == 100
     assert lines[0].line == f"0\t{top[0].id}: {top[0].rank!r}".replace("e-0", "E-").replace("e-", "E-")
+
+
+def test_leaderboard_tuple_style(spark, sf001):
+    from cairn.sources.graph_state import leaderboard_lines
+
+    top = plans.top_k_ranks(spark, sf001, k=3)
+    lines = leaderboard_lines(top, style="tuple").orderBy("position").collect()
+    first = top.orderBy("position").first()
+    assert lines[0].line == f"({first.id},{first.rank!r})".replace("e-0", "E-").replace("e-", "E-")

@@ -228,3 +228,21 @@ def test_training_job_writes_everything(spark, small, scratch):
     assert names and all(n.endswith(("output_image_fg.tiff", "output_image_bg.tiff")) for n in names)
     with open(os.path.join(previews, names[0]), "rb") as fh:
         assert tiff.decode(fh.read())[0][:2] == (3, 3)
+
+
+def test_rotate_and_mirror_compose_to_transforms(spark):
+    X, Y, Z = 3, 5, 3
+    patch = list(range(X * Y * Z))
+    df = spark.createDataFrame([(1, patch)], "label int, neighbours array<smallint>")
+    augmented = {r.transform: r.neighbours for r in vol.augment(df, (X, Y, Z)).collect()}
+    for t in range(8):
+        degrees = 90 * (t // 2)
+        turned = vol.rotate(df, (X, Y, Z), degrees)
+        turned_shape = (Y, X, Z) if (t // 2) % 2 else (X, Y, Z)
+        if t % 2:
+            turned = vol.mirror(turned, turned_shape)
+        assert turned.first().neighbours == augmented[t]
+    with pytest.raises(ValueError):
+        vol.rotate(df, (X, Y, Z), 45)
+    with pytest.raises(ValueError):
+        vol.check_shape((2, 3, 3))
