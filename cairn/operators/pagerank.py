@@ -65,14 +65,27 @@ def incoming(weighted: DataFrame, state: DataFrame) -> DataFrame:
 def step(weighted: DataFrame, state: DataFrame, n: int, delta: float, alpha: float) -> DataFrame:
     """One round: new ``(id, rank, out_degree, change)`` from the ranks entering it.
 
+    The shares sent along edges and one carried row per vertex (its degree and entering
+    rank) are unioned and summed per vertex in a single aggregation, which Spark combines
+    map-side before its one exchange; vertices without in-edges keep their carried row.
     ``change`` is the absolute difference to the entering rank, for convergence tests.
     """
-    received = incoming(weighted, state).select("id", "incoming")
-    base = alpha / n + (1.0 - alpha) * delta / n
-    new = F.lit(base) + F.lit(1.0 - alpha) * F.coalesce("incoming", F.lit(0.0))
-    return state.join(received, "id", "left").select(
-        "id", new.alias("rank"), "out_degree", F.abs(new - F.col("rank")).alias("change")
+    sources = state.where(F.col("out_degree") > 0).select(
+        F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share")
     )
+    flows = weighted.join(sources, "src").select(
+        F.col("dst").alias("id"),
+        (F.col("share") * F.col("w")).alias("incoming"),
+        F.lit(None).cast("bigint").alias("out_degree"),
+        F.lit(None).cast("double").alias("rank"),
+    )
+    carried = state.select("id", F.lit(0.0).alias("incoming"), "out_degree", "rank")
+    merged = carried.unionByName(flows).groupBy("id").agg(
+        F.sum("incoming").alias("incoming"), F.max("out_degree").alias("out_degree"), F.max("rank").alias("old")
+    )
+    base = alpha / n + (1.0 - alpha) * delta / n
+    new = F.lit(base) + F.lit(1.0 - alpha) * F.col("incoming")
+    return merged.select("id", new.alias("rank"), "out_degree", F.abs(new - F.col("old")).alias("change"))
 
 
 def _load(spark: SparkSession, path: str) -> DataFrame | None:

@@ -20,7 +20,7 @@ def page_metadata(pages: DataFrame) -> DataFrame:
     return pages.select(
         "stack_id", "kind", "page", "pages", "width", "height", "file_name",
         F.octet_length("pixels").alias("nbytes"),
-        F.md5("pixels").alias("digest"),
+        F.xxhash64("pixels").alias("digest"),
     ).distinct()
 
 
