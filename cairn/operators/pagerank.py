@@ -21,19 +21,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def weighted_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
+def weighted_edges(edges: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Collapse repeated (src, dst) links into one row with weight ``w``; self-links dropped.
 
-    Partitioning by ``src`` first also satisfies the grouping, so this costs one exchange, and
-    the result stays partitioned by source for the joins of every round.
+    Returns ``(weighted, spread)``. ``weighted`` (``src, dst, w, salt``) is hash-partitioned
+    by ``(src, salt)`` for the joins of every round. A source with more than E/P links (E all
+    links, P partitions) is hot: its edges are spread over ceil(degree * P / E) salt buckets
+    by a hash of the target, so a hub page cannot fill one partition. ``spread``
+    (``src, salts``) lists the hot sources; there are at most P of them, since their degrees
+    add up to at most E, so it is broadcast.
     """
     parts = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .repartition(parts, "src")
-        .groupBy("src", "dst")
-        .agg(F.count("*").alias("w"))
+    weighted = edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count("*").alias("w"))
+    degree = weighted.groupBy("src").agg(F.sum("w").alias("degree"))
+    total = degree.agg(F.sum("degree")).first()[0] or 0
+    per_part = max(1, total // parts)
+    spread = degree.where(F.col("degree") > per_part).select(
+        "src", F.least(F.lit(parts), F.ceil(F.col("degree") / F.lit(per_part))).cast("int").alias("salts")
+    )
+    spread = spread.checkpoint()
+    salted = weighted.join(F.broadcast(spread), "src", "left").select(
+        "src", "dst", "w",
+        F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("salts"))).cast("int").alias("salt"),
+    )
+    return salted.repartition(parts, "src", "salt"), spread
+
+
+def _salted_sources(state: DataFrame, spread: DataFrame) -> DataFrame:
+    """``(src, salt, share)`` per vertex with out-edges; a hot source once per salt bucket."""
+    sources = state.where(F.col("out_degree") > 0).select(
+        F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share")
     )
+    with_salts = sources.join(F.broadcast(spread), "src", "left")
+    salts = F.when(F.col("salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("salts") - 1))
+    return with_salts.select("src", F.explode(salts).alias("salt"), "share")
 
 
 def out_degrees(vertices: DataFrame, weighted: DataFrame) -> DataFrame:
@@ -50,19 +71,16 @@ def dangling_mass(state: DataFrame) -> float:
     return float(value or 0.0)
 
 
-def incoming(weighted: DataFrame, state: DataFrame) -> DataFrame:
+def incoming(weighted: DataFrame, spread: DataFrame, state: DataFrame) -> DataFrame:
     """``(id, incoming, in_degree)``: rank each vertex receives along its in-edges."""
-    sources = state.where(F.col("out_degree") > 0).select(
-        F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share")
-    )
     return (
-        weighted.join(sources, "src")
+        weighted.join(_salted_sources(state, spread), ["src", "salt"])
         .groupBy(F.col("dst").alias("id"))
         .agg(F.sum(F.col("share") * F.col("w")).alias("incoming"), F.sum("w").alias("in_degree"))
     )
 
 
-def step(weighted: DataFrame, state: DataFrame, n: int, delta: float, alpha: float) -> DataFrame:
+def step(weighted: DataFrame, spread: DataFrame, state: DataFrame, n: int, delta: float, alpha: float) -> DataFrame:
     """One round: new ``(id, rank, out_degree, change)`` from the ranks entering it.
 
     The shares sent along edges and one carried row per vertex (its degree and entering
@@ -70,10 +88,7 @@ def step(weighted: DataFrame, state: DataFrame, n: int, delta: float, alpha: flo
     map-side before its one exchange; vertices without in-edges keep their carried row.
     ``change`` is the absolute difference to the entering rank, for convergence tests.
     """
-    sources = state.where(F.col("out_degree") > 0).select(
-        F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share")
-    )
-    flows = weighted.join(sources, "src").select(
+    flows = weighted.join(_salted_sources(state, spread), ["src", "salt"]).select(
         F.col("dst").alias("id"),
         (F.col("share") * F.col("w")).alias("incoming"),
         F.lit(None).cast("bigint").alias("out_degree"),
@@ -114,6 +129,7 @@ def _save(df: DataFrame, path: str) -> tuple[float, float | None]:
 def iterate(
     spark: SparkSession,
     weighted: DataFrame,
+    spread: DataFrame,
     start: DataFrame,
     state_dir: str,
     rounds: int = 10,
@@ -145,7 +161,7 @@ def iterate(
         if saved is None:
             if delta is None:
                 delta = dangling_mass(state)
-            delta, change = _save(step(weighted, state, n, delta, alpha), path)
+            delta, change = _save(step(weighted, spread, state, n, delta, alpha), path)
             saved = spark.read.parquet(path)
         else:
             delta, change = None, saved.agg(F.sum("change")).first()[0]

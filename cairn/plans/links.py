@@ -152,10 +152,10 @@ def rank_graph(
 
     Returns the final ``(id, rank, out_degree, change)`` table, N and the rounds run.
     """
-    weighted = pr.weighted_edges(graph.select(F.col("id").alias("src"), F.explode("neighbors").alias("dst")))
+    weighted, spread = pr.weighted_edges(graph.select(F.col("id").alias("src"), F.explode("neighbors").alias("dst")))
     n = graph.count()
     start = graph.select("id", F.lit(1.0 / n).alias("rank"), "out_degree")
-    final, done = pr.iterate(spark, weighted, start, f"{state_dir}/ranks", rounds, alpha, tolerance)
+    final, done = pr.iterate(spark, weighted, spread, start, f"{state_dir}/ranks", rounds, alpha, tolerance)
     return final, n, done
 
 

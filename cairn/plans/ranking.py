@@ -32,24 +32,24 @@ def saved_graph(state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def _start(spark: SparkSession, folder: str):
     vertices, edges, ranks = saved_graph(_state(spark, folder))
-    weighted = pr.weighted_edges(edges)
+    weighted, spread = pr.weighted_edges(edges)
     start = ranks.join(pr.out_degrees(vertices, weighted), "id")
-    return weighted, start
+    return weighted, spread, start
 
 
 def pagerank_resume(spark: SparkSession, folder: str, rounds: int = 10, alpha: float = 0.15) -> DataFrame:
     """Ten more PageRank rounds from the saved ranks; every round is saved again."""
-    weighted, start = _start(spark, folder)
-    final, _ = pr.iterate(spark, weighted, start, state_folder(spark, "pagerank_resume"), rounds, alpha)
+    weighted, spread, start = _start(spark, folder)
+    final, _ = pr.iterate(spark, weighted, spread, start, state_folder(spark, "pagerank_resume"), rounds, alpha)
     return final.select("id", "rank")
 
 
 def pagerank_round(spark: SparkSession, folder: str, alpha: float = 0.15) -> DataFrame:
     """One PageRank round from the saved state, neighbors unchanged."""
-    weighted, start = _start(spark, folder)
+    weighted, spread, start = _start(spark, folder)
     start = start.checkpoint()
     n = start.count()
-    nxt = pr.step(weighted, start, n, pr.dangling_mass(start), alpha)
+    nxt = pr.step(weighted, spread, start, n, pr.dangling_mass(start), alpha)
     neighbors = _state(spark, folder).select(F.col("page").alias("id"), "neighbors")
     return nxt.join(neighbors, "id", "left").select(
         "id", "rank", F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors")
@@ -68,8 +68,8 @@ def dangling_mass(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each page receives along its in-links in one round, before jump and dangling terms."""
-    weighted, start = _start(spark, folder)
-    return pr.incoming(weighted, start).select("id", "incoming", F.col("in_degree").cast("bigint"))
+    weighted, spread, start = _start(spark, folder)
+    return pr.incoming(weighted, spread, start).select("id", "incoming", F.col("in_degree").cast("bigint"))
 
 
 def top_k_ranks(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

@@ -185,3 +185,19 @@ def test_pagerank_brute_force(spark, sf001):
     top = plans.top_pages(spark, sf001).orderBy("position").collect()
     ranked = sorted(want.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
     assert [r.id for r in top] == [k for k, _ in ranked]
+
+
+def test_hub_source_is_salted(spark, scratch):
+    # made-up dump: one hub page links to 300 pages, a few pages link back
+    hub = _page("Hub", [f"../x/T{i}.html" for i in range(300)] + ["../x/Hub.html"])
+    others = [_page(f"T{i}", ["../x/Hub.html", f"../x/T{(i + 1) % 300}.html"]) for i in range(0, 300, 25)]
+    folder = _dump(spark, scratch, [hub, *others, _page("Alone", [])])
+    edges = [(r.src, r.dst) for r in plans.link_edges(spark, folder).collect()]
+    names = {r.id for r in plans.vertices(spark, folder).collect()}
+    from cairn.operators import pagerank as pr
+
+    _, spread = pr.weighted_edges(spark.createDataFrame(edges, "src string, dst string"))
+    assert {r.src for r in spread.collect()} == {"Hub"}
+    want, _ = _numpy_pagerank(names, edges, 0.15, rounds=10)
+    got = {r.id: r.rank for r in plans.pagerank(spark, folder).collect()}
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-12
