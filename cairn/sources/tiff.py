@@ -111,12 +111,19 @@ def _codec():
 encode, decode, _open_folder = _codec()
 
 
-def read_stacks(spark: SparkSession, path: str, expected_pages: dict[int, int] | None = None) -> DataFrame:
-    """Decode ``<id>_image.tiff`` and ``<id>_dist.tiff`` files into one row per page.
+DECODED_SCHEMA = (
+    "file_name string, stack_id bigint, kind string, page int, pages int, width int, height int, "
+    "pixels binary, error string"
+)
 
-    Columns as ``stack_pages``: ``file_name, stack_id, kind, page, pages, width, height,
-    pixels``. Each file is decoded by one task; ``expected_pages`` maps stack ids to the page
-    count their files must have.
+
+def decode_files(spark: SparkSession, path: str, expected_pages: DataFrame | None = None) -> DataFrame:
+    """Decode every ``<id>_image.tiff`` and ``<id>_dist.tiff`` under ``path``, one row per page.
+
+    A file that cannot be used (a name of another form, an empty or non-TIFF file, an
+    unsupported page format) gives one row with its ``error`` and no pages. With
+    ``expected_pages`` (``stack_id, pages``) every page of a file whose page count differs
+    carries an error too. Each file is decoded by one task.
     """
     files = (
         spark.read.format("binaryFile")
@@ -126,30 +133,59 @@ def read_stacks(spark: SparkSession, path: str, expected_pages: dict[int, int] |
         .select("path", "content")
     )
     decode_pages = decode
-    expected = dict(expected_pages or {})
 
     def pages_of(batches):
         import os
 
         import pandas as pd
 
+        columns = ["file_name", "stack_id", "kind", "page", "pages", "width", "height", "pixels", "error"]
         for batch in batches:
             rows = []
             for file_path, content in zip(batch["path"], batch["content"]):
                 name = os.path.basename(file_path)
                 stem, _, kind = name[: -len(".tiff")].rpartition("_")
                 if kind not in ("image", "dist") or not stem.isdigit():
-                    raise ValueError(f"{file_path}: expected <id>_image.tiff or <id>_dist.tiff")
-                decoded = decode_pages(bytes(content), file_path)
-                want = expected.get(int(stem))
-                if want is not None and want != len(decoded):
-                    raise ValueError(f"{file_path}: {len(decoded)} pages, expected {want}")
+                    rows.append((name, None, None, None, None, None, None, None, "expected <id>_image.tiff or <id>_dist.tiff"))
+                    continue
+                try:
+                    decoded = decode_pages(bytes(content), file_path)
+                except (ValueError, KeyError, IndexError) as exc:
+                    rows.append((name, int(stem), kind, None, None, None, None, None, str(exc) or "unreadable TIFF"))
+                    continue
                 for z, (w, h, px) in enumerate(decoded):
-                    rows.append((name, int(stem), kind, z, len(decoded), w, h, px))
-            yield pd.DataFrame(rows, columns=["file_name", "stack_id", "kind", "page", "pages", "width", "height", "pixels"])
+                    rows.append((name, int(stem), kind, z, len(decoded), w, h, px, None))
+            yield pd.DataFrame(rows, columns=columns)
+
+    decoded = files.mapInPandas(pages_of, DECODED_SCHEMA)
+    if expected_pages is None:
+        return decoded
+    want = expected_pages.select("stack_id", F.col("pages").alias("expected"))
+    checked = decoded.join(want, "stack_id", "left")
+    wrong = F.when(
+        F.col("expected").isNotNull() & (F.col("pages") != F.col("expected")),
+        F.concat(F.col("pages").cast("string"), F.lit(" pages, expected "), F.col("expected").cast("string")),
+    )
+    return checked.select(*[c for c in decoded.columns if c != "error"], F.coalesce("error", wrong).alias("error"))
+
 
-    schema = "file_name string, stack_id bigint, kind string, page int, pages int, width int, height int, pixels binary"
-    return files.mapInPandas(pages_of, schema)
+def read_stacks(
+    spark: SparkSession, path: str, expected_pages: DataFrame | None = None, on_error: str = "fail"
+) -> DataFrame:
+    """Pages of the stack files under ``path`` with the columns of ``stack_pages``.
+
+    ``on_error='fail'`` stops the job at the first rejected file, naming it; ``'skip'`` leaves
+    rejected files out (``decode_files`` lists them with their reason).
+    """
+    decoded = decode_files(spark, path, expected_pages)
+    cols = ["file_name", "stack_id", "kind", "page", "pages", "width", "height", "pixels"]
+    if on_error == "skip":
+        return decoded.where(F.col("error").isNull()).select(*cols)
+    if on_error != "fail":
+        raise ValueError(f"on_error must be 'fail' or 'skip', not {on_error!r}")
+    failed = F.raise_error(F.concat(F.lit("rejected stack file "), F.col("file_name"), F.lit(": "), F.col("error")))
+    checked = F.when(F.col("error").isNull(), F.col("file_name")).otherwise(failed.cast("string"))
+    return decoded.select(checked.alias("file_name"), *cols[1:])
 
 
 def write_stacks(pages: DataFrame, folder: str) -> None:

@@ -179,11 +179,14 @@ def test_tiff_round_trip(spark, small, scratch):
     pages = spark.read.parquet(os.path.join(folder, "stack_pages.parquet"))
     out = os.path.join(scratch, "tiffs")
     tiff.write_stacks(pages.where("stack_id < 3"), out)
-    back = tiff.read_stacks(spark, out, expected_pages={1: 5, 2: 4})
+    expected = spark.createDataFrame([(1, 5), (2, 4)], "stack_id bigint, pages int")
+    back = tiff.read_stacks(spark, out, expected_pages=expected)
     assert back.exceptAll(pages.where("stack_id < 3").distinct()).count() == 0
     assert pages.where("stack_id < 3").distinct().exceptAll(back).count() == 0
+    wrong = spark.createDataFrame([(1, 9)], "stack_id bigint, pages int")
     with pytest.raises(Exception, match="expected 9"):
-        tiff.read_stacks(spark, out, expected_pages={1: 9}).collect()
+        tiff.read_stacks(spark, out, expected_pages=wrong).collect()
+    assert tiff.read_stacks(spark, out, expected_pages=wrong, on_error="skip").where("stack_id = 1").count() == 0
 
 
 def test_tiff_rejects_unknown_formats():
