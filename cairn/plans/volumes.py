@@ -134,7 +134,9 @@ def patch_classifier(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
         F.col("label").cast("double").alias("label"),
         array_to_vector(F.col("neighbours").cast("array<double>")).alias("features"),
     )
-    model = LogisticRegression(maxIter=100, regParam=1e-4).fit(train)
+    train = train.cache()
+    model = LogisticRegression(maxIter=30, regParam=1e-4).fit(train)
+    train.unpersist()
     model.write().overwrite().save(f"{state_folder(spark, 'patch_classifier')}/model")
     patches = vol.extract(layers, vol.centres(layers, shape), shape).withColumn(
         "features", array_to_vector(F.col("neighbours").cast("array<double>"))
