@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def weighted_edges(edges: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+def weighted_edges(edges: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Collapse repeated (src, dst) links into one row with weight ``w``; self-links dropped.
 
     Returns ``(weighted, spread)``. ``weighted`` (``src, dst, w, salt``) is hash-partitioned
@@ -29,7 +29,8 @@ def weighted_edges(edges: DataFrame, partitions: int | None = None) -> tuple[Dat
     links, P partitions) is hot: its edges are spread over ceil(degree * P / E) salt buckets
     by a hash of the target, so a hub page cannot fill one partition. ``spread``
     (``src, salts``) lists the hot sources; there are at most P of them, since their degrees
-    add up to at most E, so it is broadcast.
+    add up to at most E, so it is broadcast. Without hot sources ``spread`` is None and every
+    salt is 0, so rounds need no salt join.
     """
     parts = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     weighted = edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count("*").alias("w"))
@@ -40,6 +41,8 @@ def weighted_edges(edges: DataFrame, partitions: int | None = None) -> tuple[Dat
         "src", F.least(F.lit(parts), F.ceil(F.col("degree") / F.lit(per_part))).cast("int").alias("salts")
     )
     spread = spread.checkpoint()
+    if spread.isEmpty():
+        return weighted.withColumn("salt", F.lit(0)).repartition(parts, "src", "salt"), None
     salted = weighted.join(F.broadcast(spread), "src", "left").select(
         "src", "dst", "w",
         F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("salts"))).cast("int").alias("salt"),
@@ -47,11 +50,13 @@ def weighted_edges(edges: DataFrame, partitions: int | None = None) -> tuple[Dat
     return salted.repartition(parts, "src", "salt"), spread
 
 
-def _salted_sources(state: DataFrame, spread: DataFrame) -> DataFrame:
+def _salted_sources(state: DataFrame, spread: DataFrame | None) -> DataFrame:
     """``(src, salt, share)`` per vertex with out-edges; a hot source once per salt bucket."""
     sources = state.where(F.col("out_degree") > 0).select(
         F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share")
     )
+    if spread is None:
+        return sources.select("src", F.lit(0).alias("salt"), "share")
     with_salts = sources.join(F.broadcast(spread), "src", "left")
     salts = F.when(F.col("salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("salts") - 1))
     return with_salts.select("src", F.explode(salts).alias("salt"), "share")
@@ -71,7 +76,7 @@ def dangling_mass(state: DataFrame) -> float:
     return float(value or 0.0)
 
 
-def incoming(weighted: DataFrame, spread: DataFrame, state: DataFrame) -> DataFrame:
+def incoming(weighted: DataFrame, spread: DataFrame | None, state: DataFrame) -> DataFrame:
     """``(id, incoming, in_degree)``: rank each vertex receives along its in-edges."""
     return (
         weighted.join(_salted_sources(state, spread), ["src", "salt"])
@@ -80,7 +85,7 @@ def incoming(weighted: DataFrame, spread: DataFrame, state: DataFrame) -> DataFr
     )
 
 
-def step(weighted: DataFrame, spread: DataFrame, state: DataFrame, n: int, delta: float, alpha: float) -> DataFrame:
+def step(weighted: DataFrame, spread: DataFrame | None, state: DataFrame, n: int, delta: float, alpha: float) -> DataFrame:
     """One round: new ``(id, rank, out_degree, change)`` from the ranks entering it.
 
     The shares sent along edges and one carried row per vertex (its degree and entering
@@ -129,7 +134,7 @@ def _save(df: DataFrame, path: str) -> tuple[float, float | None]:
 def iterate(
     spark: SparkSession,
     weighted: DataFrame,
-    spread: DataFrame,
+    spread: DataFrame | None,
     start: DataFrame,
     state_dir: str,
     rounds: int = 10,

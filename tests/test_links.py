@@ -198,6 +198,8 @@ def test_hub_source_is_salted(spark, scratch):
 
     _, spread = pr.weighted_edges(spark.createDataFrame(edges, "src string, dst string"))
     assert {r.src for r in spread.collect()} == {"Hub"}
+    _, none = pr.weighted_edges(spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string"), 2)
+    assert none is None
     want, _ = _numpy_pagerank(names, edges, 0.15, rounds=10)
     got = {r.id: r.rank for r in plans.pagerank(spark, folder).collect()}
     assert max(abs(got[k] - want[k]) for k in want) < 1e-12
