@@ -89,3 +89,32 @@ def test_integers_match_python(spark, texts):
         return v if -(2**63) <= v < 2**63 else None
 
     assert got == [parse(t) for t in texts]
+
+
+def _java_text(x: float) -> str:
+    """Java's double text built from Python's shortest round-trip digits."""
+    from decimal import Decimal
+
+    if x == 0:
+        return "0.0"
+    sign = "-" if x < 0 else ""
+    shortest = Decimal(repr(abs(x)))
+    if 1e-3 <= abs(x) < 1e7:
+        text = format(shortest, "f")
+        return sign + (text if "." in text else text + ".0")
+    t = shortest.as_tuple()
+    digits = "".join(map(str, t.digits)).rstrip("0") or "0"
+    return f"{sign}{digits[0]}.{digits[1:] or '0'}E{len(t.digits) + t.exponent - 1}"
+
+
+def test_double_text_is_shortest_on_means_and_ranks(spark, sf001):
+    from cairn.functions.values import double_text
+    from cairn.plans import climate as climate_plans
+
+    means = climate_plans.station_yearly_means(spark, sf001)
+    values = [v for r in means.collect() for v in (r.mean_tmin, r.mean_tmax) if v is not None]
+    values += [r.rank for r in spark.read.parquet(f"{sf001}/rank_state.parquet").collect()]
+    values += [212.5, -41.375, 8.5e-4, 2.5e-4, 0.0041726, 1e7, 0.001]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", double_text(F.col("x")).alias("s")).collect():
+        assert r.s == _java_text(r.x), (r.x, r.s)
