@@ -31,13 +31,14 @@ def article_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    """Article records with their in-scope hrefs, parsed once and checkpointed."""
+    """Article records with their in-scope hrefs (NULL when the HTML is not well-formed)."""
     records = split_records(spread(_dump(spark, folder)).select("line")).where(is_article(F.col("page")))
-    return lg.parse_links(records).select("page", "hrefs").checkpoint()
+    return lg.parse_links(records).select("page", "hrefs")
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    """Well-formed article records as ``(page, targets)``, checkpointed."""
+    """Well-formed article records as ``(page, targets)``, parsed once and checkpointed:
+    vertices and edges both read them."""
     return lg.with_targets(_parsed(spark, folder)).checkpoint()
 
 
