@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cairn.operators import climate, linkgraph, words
 from cairn.session import state_folder
 from cairn.sources.weather import temperature_readings
-from cairn.streaming.keyed import latest, run_to_table
+from cairn.streaming.keyed import compact, latest, run_to_table
 
 WEATHER_SCHEMA = "file_name string, line_no bigint, line string, loaded_at timestamp"
 CORPUS_SCHEMA = "file_name string, line_no bigint, line string"
@@ -45,6 +45,7 @@ def station_totals_stream(lines: DataFrame, *keys: str) -> DataFrame:
 def maintain_station_means(lines: DataFrame, folder: str, keys: tuple[str, ...] = ("station",)) -> DataFrame:
     """Consume ``lines`` into ``folder`` and return the current means per key."""
     run_to_table(station_totals_stream(lines, *keys), folder)
+    compact(lines.sparkSession, folder, list(keys), list(climate.TOTAL_COLUMNS))
     current = latest(lines.sparkSession, folder, list(keys), list(climate.TOTAL_COLUMNS))
     return climate.means_from_totals(current, *keys)
 
@@ -65,6 +66,7 @@ def streaming_yearly_means(spark: SparkSession, folder: str) -> DataFrame:
 def maintain_word_count(lines: DataFrame, folder: str) -> DataFrame:
     """Consume text ``lines`` into ``folder`` and return the current word counts."""
     run_to_table(words.word_count(words.tokens(lines.select("line"))), folder)
+    compact(lines.sparkSession, folder, ["word"], ["count"])
     return latest(lines.sparkSession, folder, ["word"], ["count"])
 
 

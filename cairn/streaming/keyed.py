@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def _batch_writer(folder: str):
@@ -35,10 +38,53 @@ def run_to_table(aggregated: DataFrame, folder: str, available_now: bool = True)
     return query
 
 
+def _newest_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, int] | None:
+    """The newest compacted snapshot and the last batch it covers, if any."""
+    try:
+        snapshots = spark.read.parquet(f"{folder}/snapshots")
+    except AnalysisException:
+        return None
+    marks = [int(m.group(1)) for f in snapshots.inputFiles() if (m := re.search(r"/upto=(\d+)/", f))]
+    if not marks:
+        return None
+    upto = max(marks)
+    return snapshots.where(F.col("upto") == upto).drop("upto"), upto
+
+
 def latest(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current table: for every key the values written by the latest batch."""
-    updates = spark.read.parquet(f"{folder}/updates")
+    """The current table: for every key the values written by the latest batch.
+
+    Reads the newest snapshot (see ``compact``) and only the batches written after it.
+    """
+    updates = spark.read.parquet(f"{folder}/updates").select(*keys, *values, "batch_id")
+    snapshot = _newest_snapshot(spark, folder)
+    if snapshot is not None:
+        base, upto = snapshot
+        updates = updates.where(F.col("batch_id") > upto).unionByName(
+            base.select(*keys, *values, F.lit(upto).cast(updates.schema["batch_id"].dataType).alias("batch_id"))
+        )
     picked = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     )
     return picked.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> int | None:
+    """Fold every batch written so far into a snapshot ``folder/snapshots/upto=N``.
+
+    Later reads start from the newest snapshot, so their cost does not grow with the number
+    of batches. Batch folders are kept. Returns N, the last batch covered.
+    """
+    try:
+        written = spark.read.parquet(f"{folder}/updates")
+    except AnalysisException:
+        return None
+    upto = written.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    snapshot = _newest_snapshot(spark, folder)
+    if snapshot is not None and snapshot[1] >= upto:
+        return upto
+    current = latest(spark, folder, keys, values)
+    current.write.mode("overwrite").parquet(f"{folder}/snapshots/upto={upto}")
+    return upto

@@ -60,3 +60,18 @@ def test_link_graph_stream_across_restart(spark, sf001, scratch):
     assert rows(result) == rows(links.adjacency(spark, sf001))
     bad = spark.read.parquet(os.path.join(state, "quarantine")).count()
     assert bad == links.malformed_pages(spark, sf001).count()
+
+
+def test_snapshot_then_new_batches(spark, scratch):
+    from cairn.streaming.keyed import compact, latest
+
+    folder = os.path.join(scratch, "table")
+    rows = [("a", 1, 0), ("b", 2, 0), ("a", 3, 1)]
+    for key, value, batch in rows:
+        spark.createDataFrame([(key, value)], "k string, v bigint").write.mode("append").parquet(
+            f"{folder}/updates/batch_id={batch}"
+        )
+    assert compact(spark, folder, ["k"], ["v"]) == 1
+    spark.createDataFrame([("b", 5)], "k string, v bigint").write.parquet(f"{folder}/updates/batch_id=2")
+    got = {r.k: r.v for r in latest(spark, folder, ["k"], ["v"]).collect()}
+    assert got == {"a": 3, "b": 5}
