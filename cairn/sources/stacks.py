@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAGE_KEYS = ("stack_id", "kind", "page")
-
-
 def page_metadata(pages: DataFrame) -> DataFrame:
     """Distinct pages described by their shape, byte length and digest, without the bytes.
 

@@ -230,8 +230,3 @@ def write_images(images: DataFrame, folder: str) -> list[str]:
 
     written = images.select("file_name", "width", "height", "pixels").mapInPandas(write, "file_name string")
     return [r.file_name for r in written.collect()]
-
-
-def stack_file_names(pages: DataFrame) -> DataFrame:
-    """The file names ``read_stacks`` expects for each stack and kind."""
-    return pages.select(F.concat(F.col("stack_id").cast("string"), F.lit("_"), F.col("kind"), F.lit(".tiff")).alias("file_name")).distinct()

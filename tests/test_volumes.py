@@ -249,3 +249,14 @@ def test_rotate_and_mirror_compose_to_transforms(spark):
         vol.rotate(df, (X, Y, Z), 45)
     with pytest.raises(ValueError):
         vol.check_shape((2, 3, 3))
+
+
+def test_generic_sample_is_repeatable_and_capped(spark):
+    rows = spark.range(0, 5000).select(
+        F.lit(1).cast("bigint").alias("stack_id"), (F.col("id") % 100).cast("int").alias("x"),
+        (F.col("id") / 100).cast("int").alias("y"), F.lit(0).alias("z"),
+    )
+    a = sorted(vol.sample(rows.repartition(3), 0.1, 10_000, seed=3).collect())
+    b = sorted(vol.sample(rows.repartition(7), 0.1, 10_000, seed=3).collect())
+    assert a == b and abs(len(a) - 500) <= 4 * (0.09 * 5000) ** 0.5
+    assert vol.sample(rows, 0.1, 20, seed=3).count() == 20
