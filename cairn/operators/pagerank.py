@@ -29,8 +29,8 @@ def weighted_edges(edges: DataFrame, partitions: int | None = None) -> tuple[Dat
     links, P partitions) is hot: its edges are spread over ceil(degree * P / E) salt buckets
     by a hash of the target, so a hub page cannot fill one partition. ``spread``
     (``src, salts``) lists the hot sources; there are at most P of them, since their degrees
-    add up to at most E, so it is broadcast. Without hot sources ``spread`` is None and every
-    salt is 0, so rounds need no salt join.
+    add up to at most E, so it is broadcast. Without hot sources ``spread`` is None, there is
+    no ``salt`` column and the edges are partitioned by ``src`` alone.
     """
     parts = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     weighted = edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count("*").alias("w"))
@@ -42,7 +42,7 @@ def weighted_edges(edges: DataFrame, partitions: int | None = None) -> tuple[Dat
     )
     spread = spread.checkpoint()
     if spread.isEmpty():
-        return weighted.withColumn("salt", F.lit(0)).repartition(parts, "src", "salt"), None
+        return weighted.repartition(parts, "src"), None
     salted = weighted.join(F.broadcast(spread), "src", "left").select(
         "src", "dst", "w",
         F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col("salts"))).cast("int").alias("salt"),
@@ -50,13 +50,17 @@ def weighted_edges(edges: DataFrame, partitions: int | None = None) -> tuple[Dat
     return salted.repartition(parts, "src", "salt"), spread
 
 
+def _join_keys(spread: DataFrame | None) -> list[str]:
+    return ["src"] if spread is None else ["src", "salt"]
+
+
 def _salted_sources(state: DataFrame, spread: DataFrame | None) -> DataFrame:
-    """``(src, salt, share)`` per vertex with out-edges; a hot source once per salt bucket."""
+    """``(src, [salt,] share)`` per vertex with out-edges; a hot source once per salt bucket."""
     sources = state.where(F.col("out_degree") > 0).select(
         F.col("id").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share")
     )
     if spread is None:
-        return sources.select("src", F.lit(0).alias("salt"), "share")
+        return sources
     with_salts = sources.join(F.broadcast(spread), "src", "left")
     salts = F.when(F.col("salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("salts") - 1))
     return with_salts.select("src", F.explode(salts).alias("salt"), "share")
@@ -79,7 +83,7 @@ def dangling_mass(state: DataFrame) -> float:
 def incoming(weighted: DataFrame, spread: DataFrame | None, state: DataFrame) -> DataFrame:
     """``(id, incoming, in_degree)``: rank each vertex receives along its in-edges."""
     return (
-        weighted.join(_salted_sources(state, spread), ["src", "salt"])
+        weighted.join(_salted_sources(state, spread), _join_keys(spread))
         .groupBy(F.col("dst").alias("id"))
         .agg(F.sum(F.col("share") * F.col("w")).alias("incoming"), F.sum("w").alias("in_degree"))
     )
@@ -93,7 +97,7 @@ def step(weighted: DataFrame, spread: DataFrame | None, state: DataFrame, n: int
     map-side before its one exchange; vertices without in-edges keep their carried row.
     ``change`` is the absolute difference to the entering rank, for convergence tests.
     """
-    flows = weighted.join(_salted_sources(state, spread), ["src", "salt"]).select(
+    flows = weighted.join(_salted_sources(state, spread), _join_keys(spread)).select(
         F.col("dst").alias("id"),
         (F.col("share") * F.col("w")).alias("incoming"),
         F.lit(None).cast("bigint").alias("out_degree"),
@@ -108,6 +112,22 @@ def step(weighted: DataFrame, spread: DataFrame | None, state: DataFrame, n: int
     return merged.select("id", new.alias("rank"), "out_degree", F.abs(new - F.col("old")).alias("change"))
 
 
+def checkpoint_partitioned(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` so that later plans still see its hash partitioning.
+
+    A plan built with adaptive execution reports no output partitioning when checkpointed, so
+    every later join would shuffle the data again; this one checkpoint is taken with adaptive
+    execution switched off and the setting is restored at once.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", before)
+
+
 def _load(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -150,7 +170,7 @@ def iterate(
     ``max_rounds``); otherwise it runs exactly ``rounds`` rounds. Returns the final state and
     the number of rounds run.
     """
-    weighted = weighted.checkpoint()
+    weighted = checkpoint_partitioned(weighted)
     state = _load(spark, f"{state_dir}/round=0")
     delta = None
     if state is None:
