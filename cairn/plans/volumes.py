@@ -123,9 +123,9 @@ def patch_classifier(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
     """Logistic regression on the 3x3x3 training set, scoring every patch centre.
 
     Features are the 27 brightness values only. The fitted model is saved under the
-    checkpoint root.
+    checkpoint root and read back for scoring.
     """
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     shape = (3, 3, 3)
@@ -137,7 +137,11 @@ def patch_classifier(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
     train = train.cache()
     model = LogisticRegression(maxIter=30, regParam=1e-4).fit(train)
     train.unpersist()
-    model.write().overwrite().save(f"{state_folder(spark, 'patch_classifier')}/model")
+    path = f"{state_folder(spark, 'patch_classifier')}/model"
+    model.write().overwrite().save(path)
+    # score with the saved model: it carries no training summary, which would tie the model
+    # (and every task that uses it) to the driver's session
+    model = LogisticRegressionModel.load(path)
     patches = vol.extract(layers, vol.centres(layers, shape), shape).withColumn(
         "features", array_to_vector(F.col("neighbours").cast("array<double>"))
     )

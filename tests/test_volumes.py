@@ -260,3 +260,20 @@ def test_generic_sample_is_repeatable_and_capped(spark):
     b = sorted(vol.sample(rows.repartition(7), 0.1, 10_000, seed=3).collect())
     assert a == b and abs(len(a) - 500) <= 4 * (0.09 * 5000) ** 0.5
     assert vol.sample(rows, 0.1, 20, seed=3).count() == 20
+
+
+def test_classifier_accuracy_after_observed_jobs(spark, sf001, scratch):
+    from pyspark.sql import Observation
+
+    # a job with observed metrics first, as the ranking rounds do in the same session
+    seen = Observation()
+    spark.range(10).observe(seen, F.count("*").alias("n")).write.parquet(os.path.join(scratch, "o"))
+    assert seen.get["n"] == 10
+    scored = plans.patch_classifier(spark, sf001).cache()
+    assert scored.count() == plans.patch_centres(spark, sf001).count()
+    hit = (F.col("label") == F.col("predicted")).cast("double")
+    assert scored.agg(F.avg(hit)).first()[0] >= 0.9
+    for r in scored.groupBy("label").agg(F.avg(hit).alias("recall")).collect():
+        assert r.recall >= 0.6
+    assert scored.where("p_foreground < 0 or p_foreground > 1").count() == 0
+    scored.unpersist()
