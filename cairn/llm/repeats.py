@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.kernels import RollingHash, mix, runs, utf8
+from cairn.llm.tables import saved
 
 #: Bytes of a seed.
 SEED = 50
 #: Suffixes that share a digit of the second pass.
-GROUP = 22
+GROUP = 16
 #: Longer texts are worked on in overlapping pieces of this many suffixes.
 PIECE = 1 << 21
 
@@ -206,10 +207,9 @@ def _keep(length: int):
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs more than once; a frequent key may be split over several tasks."""
-    often = rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys).checkpoint()
-    return rows.join(often, list(keys))
+    return rows.join(saved(rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)), key)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400) -> DataFrame:
@@ -230,31 +230,30 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     position = "key long, first int, last int, seed int"
     long_texts = rows.where(F.octet_length("text") >= length).select(key, "text")
 
-    stretches = long_texts.mapInArrow(_first_pass(length), f"{position}, digit long, whole long").checkpoint()
-    kinds = (
-        stretches.groupBy("digit", "whole")
-        .agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last", "seed")).alias("one"))
-        .checkpoint()
+    stretches = saved(long_texts.mapInArrow(_first_pass(length), f"{position}, digit long, whole long"))
+    digits = stretches.groupBy("digit").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed"))
+    shared = saved(stretches.join(saved(digits.where("n > 1").drop("n")), "digit"))
+    kinds = saved(
+        shared.groupBy("digit", "whole")
+        .agg(F.count("*").alias("n"), F.first("mixed").alias("mixed"), F.min(F.struct("key", "first", "last", "seed")).alias("one"))
     )
-    equal = stretches.join(kinds.where("n > 1").select("digit", "whole").checkpoint(), ["digit", "whole"])
+    equal = shared.join(kinds.where("n > 1").select("digit", "whole"), ["digit", "whole"]).select("key", "first", "last")
 
-    mixed = kinds.groupBy("digit").agg(F.count("*").alias("kinds")).where("kinds > 1").select("digit").checkpoint()
-    open_ones = kinds.join(mixed, "digit").select("one.*")
-    cuts = open_ones.groupBy("key").agg(F.collect_list(F.struct("first", "last", "seed")).alias("stretches"))
-    pieces = (
+    cuts = kinds.where("mixed").select("one.*").groupBy("key").agg(
+        F.collect_list(F.struct("first", "last", "seed")).alias("stretches")
+    )
+    pieces = saved(
         long_texts.join(cuts, "key").select("key", "text", "stretches")
-        .mapInArrow(_cut(length), f"{position}, bytes binary").checkpoint()
+        .mapInArrow(_cut(length), f"{position}, bytes binary")
     )
-    parts = pieces.mapInArrow(_second_pass(length), "key long, first int, part int, digit long").checkpoint()
-    agreeing = _repeated(parts, "digit").select("key", "first", "part").distinct()
-    strings = (
-        pieces.join(agreeing, ["key", "first"])
-        .mapInArrow(_last_pass(length), "key long, first int, string long").checkpoint()
+    parts = saved(pieces.mapInArrow(_second_pass(length), "key long, first int, part int, digit long"))
+    agreeing = _repeated(parts, "digit").select("key", "first", "part")
+    strings = saved(
+        pieces.join(agreeing, ["key", "first"]).mapInArrow(_last_pass(length), "key long, first int, string long")
     )
     single = _repeated(strings, "string").select("key", "first", F.col("first").alias("last"))
 
-    covers = equal.select("key", "first", "last").union(single).distinct()
-    covers = covers.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("covers"))
+    covers = equal.union(single).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("covers"))
     return (
         rows.withColumn("key", key).join(covers, "key", "left").select("id", "text", "covers")
         .mapInArrow(_keep(length), f"id {dict(docs.select(id_col).dtypes)[id_col]}, spans array<struct<start:int,end:int>>, kept binary")
