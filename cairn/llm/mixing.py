@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.llm.tables import saved
+
 
 def shares(weights: Mapping[str | None, float], slots: int) -> dict[str | None, int]:
     """Whole numbers of slots in proportion to the weights, by largest remainders; one at least."""
@@ -89,13 +91,12 @@ def mixing_order(
     spark = docs.sparkSession
     table = F.broadcast(spark.createDataFrame(plan, "s string, turn long, slot long, share long"))  # a row per slot
 
-    numbered = (
+    numbered = saved(
         keys.withColumn("draw", F.xxhash64("id"))
         .repartitionByRange(F.col("source"), F.col("draw"), F.col("id"))
         .sortWithinPartitions("source", "draw", "id")
         .select("id", "source", F.monotonically_increasing_id().alias("row"))
         .withColumn("part", F.shiftright("row", 33))
-        .checkpoint()
     )
     runs = numbered.groupBy("source", "part").agg(F.min("row").alias("first"), F.count("*").alias("n"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
 from cairn.llm.kernels import RollingHash, distinct, mix, runs, shingles, spanning_links, utf8
+from cairn.llm.tables import saved
 
 #: Min-hash values kept of each text; the trees of the forest order them differently.
 SIGNATURE = 128
@@ -143,9 +144,9 @@ def jaccard_join(
     length = prefix_length(similarity, trees, longest, recall)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = rows.where("id IS NOT NULL")
-    signed = known.mapInArrow(
-        _signatures(size, trees, length), "id long, set_a long, set_b long, prefixes array<long>"
-    ).checkpoint()
+    signed = saved(
+        known.mapInArrow(_signatures(size, trees, length), "id long, set_a long, set_b long, prefixes array<long>")
+    )
     sets = signed.groupBy("set_a", "set_b").agg(
         F.min("id").alias("copy_of"), F.count_distinct("id").alias("copies")
     ).checkpoint()
@@ -172,9 +173,9 @@ def jaccard_join(
         "id", "text", "copies", "candidate", "part",
         F.least("part", "other").alias("tile_a"), F.greatest("part", "other").alias("tile_b"),
     )
-    found = tiles.groupBy("candidate", "tile_a", "tile_b").applyInArrow(
-        _verify(size, similarity), "a long, b long, links long"
-    ).checkpoint()
+    found = saved(
+        tiles.groupBy("candidate", "tile_a", "tile_b").applyInArrow(_verify(size, similarity), "a long, b long, links long")
+    )
     groups = connected_components(found.where("a <> b").select("a", "b"))
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
     near = groups.join(links, groups.id == links.a, "left").select(F.col("id").alias("copy_of"), "component", "links")
