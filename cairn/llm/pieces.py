@@ -27,7 +27,9 @@ _RUNS = re.compile("(?<=[^▁])(?=▁)")
 #: Characters without a piece of their own become the pieces of their UTF-8 bytes.
 _BYTES = 1 << 24
 #: A task forgets the lattices it has built when they hold more characters than this.
-NODES = 3 << 20
+NODES = 2 << 20
+#: Units whose lattices are built at a time.
+UNITS = 1 << 14
 
 
 class Vocabulary:
@@ -112,8 +114,6 @@ class _Lattice:
 
     def add(self, units: list[str]) -> None:
         """Forward filtering: weigh every edge among all that end at the same character."""
-        if not units:
-            return
         self.index.update(zip(units, range(len(self.index), len(self.index) + len(units)), strict=True))
         length = np.array([len(u) for u in units])
         points = np.frombuffer("".join(units).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -217,7 +217,9 @@ def _pieces(lattice: _Lattice, texts: list[str | None], keys: np.ndarray) -> pa.
     if lattice.nodes > NODES:
         lattice.clear()
         new = set(flat)
-    lattice.add(list(new))
+    ordered = list(new)
+    for i in range(0, len(ordered), UNITS):
+        lattice.add(ordered[i : i + UNITS])
     unit = np.fromiter(map(lattice.index.__getitem__, flat), np.int64, len(flat))
     place = np.arange(len(flat)) - np.repeat(np.cumsum(size) - size, size)
     seed = np.repeat(mix(keys.view(np.uint64)), size) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -259,20 +261,24 @@ def decode(spark: SparkSession, pieces: Column, model_file: str) -> Column:
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         size = np.array([len(t) for t in spelled.value])
         begin, data = np.cumsum(size) - size, np.frombuffer(b"".join(spelled.value), np.uint8)
-        for column in batches:
-            ids = column.flatten().to_numpy()
-            n = column.value_lengths().fill_null(0).to_numpy()
+
+        def text(column: pa.ListArray) -> pa.Array:
+            ids, n = column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy()
             ends = np.cumsum(n)
             first, length = begin[ids], size[ids]
             lead = (ends - n)[n > 0]  # the blank before each text was added
             first[lead] += 1
             length[lead] -= 1
             at = np.concatenate([[0], np.cumsum(length)])
-            text = data[np.arange(at[-1]) + np.repeat(first - at[:-1], length)]
-            offsets = at[np.concatenate([[0], ends])].astype(np.int64)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text)]
-            found = pa.Array.from_buffers(pa.large_string(), len(n), buffers).cast(pa.string())
-            yield pc.if_else(column.is_valid(), found, pa.scalar(None, pa.string()))
+            spelled_out = data[np.arange(at[-1]) + np.repeat(first - at[:-1], length)]
+            offsets = at[np.concatenate([[0], ends])].astype(np.int32)
+            found = pa.Array.from_buffers(pa.string(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(spelled_out)])
+            return pc.if_else(column.is_valid(), found, pa.scalar(None, pa.string()))
+
+        for column in batches:
+            at = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy())])
+            parts = [text(column.slice(i, j - i)) for i, j in runs(at)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return joined(pieces)
 

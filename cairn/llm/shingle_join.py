@@ -178,7 +178,7 @@ def jaccard_join(
     )
     groups = connected_components(found.where("a <> b").select("a", "b"))
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
-    near = groups.join(links, groups.id == links.a, "left").select(F.col("id").alias("copy_of"), "component", "links")
+    near = saved(groups.join(links, groups.id == links.a, "left").select(F.col("id").alias("copy_of"), "component", "links"))
 
     answer = members.join(near, "copy_of", "left").select(
         "id",
