@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.kernels import RollingHash, mix, runs, utf8
+from cairn.llm.kernels import RUN_BYTES, RollingHash, mix, runs, utf8
 
 #: The sign for a blank, and two code points that no text can hold: a cut, and that sign in a text.
 _SPACE, _CUT, _SIGN = "▁", "\ud800", "\ud801"
@@ -27,7 +27,7 @@ _RUNS = re.compile("(?<=[^▁])(?=▁)")
 #: Characters without a piece of their own become the pieces of their UTF-8 bytes.
 _BYTES = 1 << 24
 #: A task forgets the lattices it has built when they hold more characters than this.
-NODES = 2 << 20
+NODES = 1 << 20
 #: Units whose lattices are built at a time.
 UNITS = 1 << 14
 
@@ -230,25 +230,49 @@ def _pieces(lattice: _Lattice, texts: list[str | None], keys: np.ndarray) -> pa.
     )
 
 
+def _speller(spelled: list[bytes]):
+    """A function that lays the texts of pieces end to end, without the blank that stands before each text."""
+    size = np.array([len(t) for t in spelled])
+    begin, data = np.cumsum(size) - size, np.frombuffer(b"".join(spelled), np.uint8)
+
+    def text(column: pa.ListArray) -> pa.Array:
+        ids, n = column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy()
+        ends = np.cumsum(n)
+        first, length = begin[ids], size[ids]
+        lead = (ends - n)[n > 0]
+        first[lead] += 1
+        length[lead] -= 1
+        at = np.concatenate([[0], np.cumsum(length)])
+        letters = data[np.arange(at[-1]) + np.repeat(first - at[:-1], length)]
+        offsets = at[np.concatenate([[0], ends])].astype(np.int32)
+        found = pa.Array.from_buffers(pa.string(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+        return pc.if_else(column.is_valid(), found, pa.scalar(None, pa.string()))
+
+    return text
+
+
 def encode(spark: SparkSession, text: Column, key: Column, model_file: str, sharpness: float = 1.0) -> Column:
-    """The ids of sampled pieces of ``text``, as an array column.
+    """Sampled pieces of ``text``: a struct of their ids, ``pieces``, and ``lossless``, whether they decode to it.
 
     A segmentation is drawn with a probability in proportion to the product of its pieces' weights to the
     power ``sharpness``; large values come close to the best segmentation. ``key`` names the row: equal
-    keys and texts give equal pieces. A null text gives null, an empty one no pieces. The model file is
+    keys and texts give equal pieces. A null text gives null pieces, an empty one no pieces. The model file is
     read here; the workers get its pieces, whose number bounds what is broadcast.
     """
     vocabulary = spark.sparkContext.broadcast(vars(Vocabulary(model_file)))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<pieces:array<int>,lossless:boolean>")
     def sampled(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         lattice = _Lattice(SimpleNamespace(**vocabulary.value), sharpness)
+        spell = _speller(vocabulary.value["text"])
         for texts, keys in batches:
             _, off = utf8(texts)
-            parts = [
-                _pieces(lattice, texts.slice(i, j - i).to_pylist(), keys.slice(i, j - i).to_numpy()) for i, j in runs(off)
-            ]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            ids, same = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.bool_())]
+            for i, j in runs(off, RUN_BYTES // 4):
+                part = texts.slice(i, j - i)
+                ids.append(_pieces(lattice, part.to_pylist(), keys.slice(i, j - i).to_numpy()))
+                same.append(pc.equal(spell(ids[-1]), part).fill_null(True))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(same)], ["pieces", "lossless"])
 
     return sampled(text, F.xxhash64(key))
 
@@ -259,26 +283,11 @@ def decode(spark: SparkSession, pieces: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        size = np.array([len(t) for t in spelled.value])
-        begin, data = np.cumsum(size) - size, np.frombuffer(b"".join(spelled.value), np.uint8)
-
-        def text(column: pa.ListArray) -> pa.Array:
-            ids, n = column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy()
-            ends = np.cumsum(n)
-            first, length = begin[ids], size[ids]
-            lead = (ends - n)[n > 0]  # the blank before each text was added
-            first[lead] += 1
-            length[lead] -= 1
-            at = np.concatenate([[0], np.cumsum(length)])
-            spelled_out = data[np.arange(at[-1]) + np.repeat(first - at[:-1], length)]
-            offsets = at[np.concatenate([[0], ends])].astype(np.int32)
-            found = pa.Array.from_buffers(pa.string(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(spelled_out)])
-            return pc.if_else(column.is_valid(), found, pa.scalar(None, pa.string()))
-
+        spell = _speller(spelled.value)
         for column in batches:
             at = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy())])
-            parts = [text(column.slice(i, j - i)) for i, j in runs(at)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+            parts = [spell(column.slice(i, j - i)) for i, j in runs(at, RUN_BYTES // 8)]
+            yield pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     return joined(pieces)
 
@@ -291,4 +300,5 @@ def with_pieces(
     All rows and other columns stay as they are. Rows that repeat an id and text get equal pieces; a null
     id is a key like any other.
     """
-    return docs.withColumn(into, encode(docs.sparkSession, F.col(text_col), F.col(id_col), model_file, sharpness))
+    coded = encode(docs.sparkSession, F.col(text_col), F.col(id_col), model_file, sharpness)
+    return docs.withColumn(into, coded["pieces"])

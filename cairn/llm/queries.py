@@ -41,14 +41,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled subword ids of every document, and whether they decode to exactly its text."""
-    model = piece_model()
-    coded = pieces.with_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), model)
-    return coded.select(
-        "doc_id",
-        "pieces",
-        F.size("pieces").alias("n_pieces"),
-        pieces.decode(spark, F.col("pieces"), model).eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    docs = read_table(spark, folder, "documents")
+    coded = docs.select("doc_id", pieces.encode(spark, F.col("text"), F.col("doc_id"), piece_model()).alias("coded"))
+    return coded.select("doc_id", "coded.pieces", F.size("coded.pieces").alias("n_pieces"), "coded.lossless")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
