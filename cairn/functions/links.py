@@ -58,7 +58,8 @@ def _make_scope_hrefs_udf(scope_tag: str, scope_id: str, link_tag: str):
 
         return documents.map(hrefs)
 
-    return scope_hrefs
+    # Spark may copy a deterministic function into filters and parse every page again there
+    return scope_hrefs.asNondeterministic()
 
 
 def scope_hrefs(xml: Column, scope_tag: str = "div", scope_id: str = "bodyContent", link_tag: str = "a") -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer is an optional sign followed by ASCII digits only; no spaces, no decimal point.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A calendar date written as exactly eight digits, yyyyMMdd.
-DATE_DIGITS_PATTERN = r"^[0-9]{8}$"
+DATE_DIGITS_PATTERN = r"^[0-9]{8}\z"
 
 
 def strict_long(text: Column) -> Column:

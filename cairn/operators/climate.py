@@ -25,10 +25,9 @@ def drop_invalid(readings: DataFrame, on_error: str = "skip", origin: Column | N
         return readings.where(F.col("value").isNotNull())
     if on_error == "fail":
         where = origin if origin is not None else F.col("line")
-        checked = F.when(F.col("value").isNotNull(), F.col("value")).otherwise(
-            F.raise_error(F.concat(F.lit("invalid temperature reading: "), where.cast("string")))
-        )
-        return readings.withColumn("value", checked.cast("bigint"))
+        failed = F.raise_error(F.concat(F.lit("invalid temperature reading: "), where.cast("string")))
+        # a filter, because a column that no later step reads would not be computed
+        return readings.where(F.when(F.col("value").isNotNull(), F.lit(True)).otherwise(failed.cast("boolean")))
     raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
 
 

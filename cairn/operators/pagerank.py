@@ -18,7 +18,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from cairn.session import keep_settings, saved_step
 
 
 def weighted_edges(edges: DataFrame, partitions: int | None = None) -> tuple[DataFrame, DataFrame | None]:
@@ -34,6 +35,7 @@ def weighted_edges(edges: DataFrame, partitions: int | None = None) -> tuple[Dat
     """
     parts = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     weighted = edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count("*").alias("w"))
+    weighted = weighted.checkpoint()  # degrees, hot sources and the rounds all start from it
     degree = weighted.groupBy("src").agg(F.sum("w").alias("degree"))
     total = degree.agg(F.sum("degree")).first()[0] or 0
     per_part = max(1, total // parts)
@@ -128,13 +130,6 @@ def checkpoint_partitioned(df: DataFrame) -> DataFrame:
         conf.set("spark.sql.adaptive.enabled", before)
 
 
-def _load(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _save(df: DataFrame, path: str) -> tuple[float, float | None]:
     """Write a round and return its dangling mass and total change, observed by the write job
     itself (result-stage metrics count each task once, retries included)."""
@@ -164,25 +159,26 @@ def iterate(
 ) -> tuple[DataFrame, int]:
     """Run PageRank rounds from ``start`` (``id, rank, out_degree``), saving every round.
 
-    Round k is saved to ``state_dir/round=k``; a round already saved there is read back
-    instead of being recomputed, so a stopped job resumes from its last complete round. With
+    Round k is saved under ``state_dir/round-k``; a round whose job committed there is read back
+    instead of being recomputed, so a stopped job resumes from its last complete round. State that
+    was saved with another ``alpha`` is refused. With
     ``tolerance`` the loop stops once the sum of absolute changes falls below it (at most
     ``max_rounds``); otherwise it runs exactly ``rounds`` rounds. Returns the final state and
     the number of rounds run.
     """
     weighted = checkpoint_partitioned(weighted)
-    state = _load(spark, f"{state_dir}/round=0")
+    keep_settings(spark, f"{state_dir}/settings", alpha=alpha)
+    state, path = saved_step(spark, f"{state_dir}/round-0")
     delta = None
     if state is None:
         first = start.select("id", "rank", "out_degree", F.lit(None).cast("double").alias("change"))
-        delta, _ = _save(first, f"{state_dir}/round=0")
-        state = spark.read.parquet(f"{state_dir}/round=0")
+        delta, _ = _save(first, path)
+        state = spark.read.parquet(path)
     n = state.count()
     limit = max_rounds if tolerance is not None else rounds
     done = 0
     for k in range(1, limit + 1):
-        path = f"{state_dir}/round={k}"
-        saved = _load(spark, path)
+        saved, path = saved_step(spark, f"{state_dir}/round-{k}")
         if saved is None:
             if delta is None:
                 delta = dangling_mass(state)

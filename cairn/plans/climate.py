@@ -75,6 +75,18 @@ def station_yearly_means(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def station_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares slope per year of each station's yearly mean temperatures; -9999 marks a missing reading."""
+    present = _temperatures(spark, folder).where(F.coalesce("tmin", "tmax") != -9999)
+    yearly = climate.yearly_means(climate.with_year(present))
+    return yearly.groupBy("station").agg(
+        F.regr_slope("mean_tmin", "year").alias("tmin_trend"),
+        F.count("mean_tmin").alias("tmin_years"),
+        F.regr_slope("mean_tmax", "year").alias("tmax_trend"),
+        F.count("mean_tmax").alias("tmax_years"),
+    )
+
+
 def station_year_series(spark: SparkSession, folder: str) -> DataFrame:
     """One row per station with its yearly means ordered by year."""
     return climate.yearly_series(station_yearly_means(spark, folder))

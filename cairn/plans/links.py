@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cairn.functions.links import href_target
 from cairn.operators import linkgraph as lg
 from cairn.operators import pagerank as pr
 from cairn.operators.layout import spread
-from cairn.session import read_table, state_folder
+from cairn.session import keep_settings, read_table, saved_step, state_folder
 from cairn.sources.dump import is_article, split_records
 from cairn.sources.graph_state import leaderboard_lines, state_lines
 from cairn.sources.lines import read_lines, write_ordered_lines
@@ -143,32 +142,44 @@ def out_degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_graph(
     spark: SparkSession,
-    graph: DataFrame,
+    records: DataFrame,
     state_dir: str,
     alpha: float = 0.15,
     rounds: int = 10,
     tolerance: float | None = None,
 ) -> tuple[DataFrame, int, int]:
-    """PageRank from a uniform start over ``(id, neighbors, out_degree)``.
+    """PageRank from a uniform start over parsed records ``(page, targets)``.
 
-    Returns the final ``(id, rank, out_degree, change)`` table, N and the rounds run.
+    Works on links, never on lists of a page's links. Returns the final
+    ``(id, rank, out_degree, change)`` table, N and the rounds run.
     """
-    weighted, spread = pr.weighted_edges(graph.select(F.col("id").alias("src"), F.explode("neighbors").alias("dst")))
-    n = graph.count()
-    start = graph.select("id", F.lit(1.0 / n).alias("rank"), "out_degree")
+    pages = lg.vertices(records).checkpoint()
+    weighted, spread = pr.weighted_edges(lg.edges(records))
+    n = pages.count()
+    start = pr.out_degrees(pages, weighted).withColumn("rank", F.lit(1.0 / n) if n else F.lit(0.0))
     final, done = pr.iterate(spark, weighted, spread, start, f"{state_dir}/ranks", rounds, alpha, tolerance)
     return final, n, done
 
 
 def pagerank(spark: SparkSession, folder: str, alpha: float = 0.15, rounds: int = 10) -> DataFrame:
     """Ten PageRank rounds over the link graph from a uniform start."""
-    final, _, _ = rank_graph(spark, _graph(spark, folder), state_folder(spark, "pagerank"), alpha, rounds)
+    final, _, _ = rank_graph(spark, _records(spark, folder), state_folder(spark, "pagerank"), alpha, rounds)
     return final.select("id", "rank")
 
 
+def pagerank_alpha_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks with the jump probabilities 0.15 and 0.2 side by side, from one parse of the dump."""
+    records = _records(spark, folder)
+    low, high = (
+        rank_graph(spark, records, state_folder(spark, "pagerank_alpha_sweep"), alpha)[0].select("id", F.col("rank").alias(name))
+        for alpha, name in ((0.15, "rank_015"), (0.2, "rank_020"))
+    )
+    return low.join(high, "id")
+
+
 def page_rank_gain(spark: SparkSession, folder: str) -> DataFrame:
     """Rank after ten rounds and its ratio to the uniform start (1.0 means unchanged)."""
-    final, n, _ = rank_graph(spark, _graph(spark, folder), state_folder(spark, "page_rank_gain"))
+    final, n, _ = rank_graph(spark, _records(spark, folder), state_folder(spark, "page_rank_gain"))
     return final.select("id", "rank", (F.col("rank") * F.lit(float(n))).alias("ratio"))
 
 
@@ -176,9 +187,8 @@ def pagerank_converged(
     spark: SparkSession, folder: str, tolerance: float = 1e-9, max_rounds: int = 200
 ) -> DataFrame:
     """PageRank until the total absolute change of a round is below ``tolerance``."""
-    graph = _graph(spark, folder)
     final, _, done = rank_graph(
-        spark, graph, state_folder(spark, "pagerank_converged"), tolerance=tolerance, rounds=max_rounds
+        spark, _records(spark, folder), state_folder(spark, "pagerank_converged"), tolerance=tolerance, rounds=max_rounds
     )
     return final.select("id", "rank", F.lit(done).cast("int").alias("rounds"))
 
@@ -193,13 +203,6 @@ def top_pages_alpha_02(spark: SparkSession, folder: str, k: int = 100) -> DataFr
     return pr.top_k(pagerank(spark, folder, alpha=0.2), k)
 
 
-def _load(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def run_top_pages(
     spark: SparkSession,
     inputs: list[str],
@@ -208,23 +211,21 @@ def run_top_pages(
     alpha: float = 0.15,
     rounds: int = 10,
     k: int = 100,
+    style: str = "tab",
 ) -> DataFrame:
     """Dump files to the top-k list, written as one ordered ``position<TAB>id: rank`` file.
 
-    The graph state is saved to ``state_dir/graph`` after the build and the ranks after every
-    round; run again with the same ``state_dir``, the job resumes from the last saved step.
+    The parsed links are saved to ``state_dir/links`` and the ranks after every round; run again
+    with the same ``state_dir``, the job resumes from the last step that was finished. Other inputs
+    or another ``alpha`` need another ``state_dir``. ``style`` is that of ``leaderboard_lines``.
     """
-    graph = _load(spark, f"{state_dir}/graph")
-    if graph is None:
+    keep_settings(spark, f"{state_dir}/settings", inputs=inputs, alpha=alpha)
+    records, path = saved_step(spark, f"{state_dir}/links")
+    if records is None:
         lines = spread(read_lines(spark, *inputs)).select("line")
-        records = lg.with_targets(lg.parse_articles(split_records(lines))).checkpoint()
-        built = lg.adjacency(records)
-        n = built.count()
-        built.select("id", F.lit(1.0 / n).alias("rank"), "neighbors", "out_degree").write.parquet(
-            f"{state_dir}/graph"
-        )
-        graph = spark.read.parquet(f"{state_dir}/graph")
-    final, _, _ = rank_graph(spark, graph, state_dir, alpha, rounds)
+        lg.with_targets(lg.parse_articles(split_records(lines))).write.parquet(path)
+        records = spark.read.parquet(path)
+    final, _, _ = rank_graph(spark, records, state_dir, alpha, rounds)
     top = pr.top_k(final, k)
-    write_ordered_lines(leaderboard_lines(top), output, "position")
+    write_ordered_lines(leaderboard_lines(top, style), output, "position")
     return top

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cairn.operators import volumes as vol
 from cairn.session import read_table, state_folder
 from cairn.sources import stacks
-from cairn.sources.tiff import write_images
+from cairn.sources.tiff import decode_contents, write_images
 
 TRAINING_SHAPE = (21, 21, 7)
-DEFAULT_SEED = 6240
+DEFAULT_SEED = 1234
 PATCH_COLUMNS = ["stack_id", "x", "y", "z", "label", "neighbours"]
 
 
@@ -100,20 +100,49 @@ def training_set(
 
 
 def augmented_class_balance(spark: SparkSession, folder: str, shape=(3, 3, 3)) -> DataFrame:
-    """Training examples per transform and label over all patches.
-
-    Augmentation emits exactly one row per transform for every patch and keeps its label, so
-    the counts come from the patch centres without materialising any neighbourhood.
-    """
-    centres = vol.centres(_layers(spark, folder), shape)
+    """Training examples per transform and label, counted over the augmented patches themselves."""
     return (
-        centres.select("label", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("transform"))
+        vol.augment(extract_patches(spark, folder, shape), shape)
         .groupBy("transform", "label")
         .agg(F.count("*").alias("examples"))
         .select(F.col("transform").cast("int"), "label", "examples")
     )
 
 
+def _decoded(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Pages of all usable files of ``tiff_files``; the others are listed under the job's state folder."""
+    files = read_table(spark, folder, "tiff_files")
+    found = decode_contents(files.select(F.col("file_name").alias("path"), "content")).withColumnRenamed("pages", "held")
+    wrong = F.when(F.col("held") != F.col("pages"), F.concat_ws(" ", "held", F.lit("pages, expected"), "pages"))
+    checked = found.join(files.select("file_name", "pages"), "file_name").withColumn("error", F.coalesce("error", wrong))
+    checked = checked.drop("held").checkpoint()
+    rejected = checked.where("error IS NOT NULL").select("file_name", "error").distinct()
+    rejected.write.parquet(f"{state_folder(spark, job)}/rejected")
+    return checked.where("error IS NULL").select(
+        "file_name", "stack_id", "kind", "page", "pages", "width", "height", "pixels"
+    )
+
+
+def stack_pages_from_tiff(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per page of every complete and readable TIFF file; the rejected ones are recorded with the reason."""
+    return _decoded(spark, folder, "stack_pages_from_tiff")
+
+
+def training_set_from_tiff(
+    spark: SparkSession, folder: str, shape=TRAINING_SHAPE, fraction: float = 0.1, n: int = 12500, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The training set of the delivered TIFF files: decoded, validated, sampled, augmented and written by transform.
+
+    Runs ``run_training_set`` under the job's state folder and reads its examples back.
+    """
+    out = state_folder(spark, "training_set_from_tiff")
+    pages = _decoded(spark, folder, "training_set_from_tiff")
+    run_training_set(spark, pages, f"{out}/examples", f"{out}/previews", f"{out}/rejected_stacks", shape, fraction, n, seed)
+    lines = spark.read.schema("value string, transform int").text(f"{out}/examples")
+    example = F.from_json("value", "label int, neighbours array<smallint>")
+    return lines.select("transform", example.alias("e")).select("transform", "e.label", "e.neighbours")
+
+
 def examples_json(spark: SparkSession, folder: str, shape=(3, 3, 3)) -> DataFrame:
     """Augmented examples as JSON lines beside their transform."""
     return vol.json_lines(augment_patches(spark, folder, shape))

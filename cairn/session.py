@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,6 +30,34 @@ def state_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cairn/{job}/{uuid.uuid4().hex}"
 
 
+def saved_step(spark: SparkSession, folder: str):
+    """The finished table of one step of a job, or None, and the folder where a new try may write it.
+
+    Each try has a folder of its own. Only a try whose job committed (it left ``_SUCCESS``) counts; what a
+    stopped job left behind is passed over and stays.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    number = 0
+    while True:
+        path = f"{folder}/try-{number}"
+        files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(hadoop.Path(f"{path}/_SUCCESS")):
+            return spark.read.parquet(path), path
+        if not files.exists(hadoop.Path(path)):
+            return None, path
+        number += 1
+
+
+def keep_settings(spark: SparkSession, folder: str, **settings) -> None:
+    """Save a job's settings with its state; refuse state that was saved with other settings."""
+    text = json.dumps(settings, sort_keys=True)
+    saved, path = saved_step(spark, folder)
+    if saved is None:
+        spark.createDataFrame([(text,)], "settings string").write.parquet(path)
+    elif saved.first()[0] != text:
+        raise ValueError(f"{folder} was saved with the settings {saved.first()[0]}, not {text}")
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of the parquet table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"

@@ -44,8 +44,9 @@ def parse_state_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     body = F.substring(listing, F.lit(1), F.length(listing) - 1)
     neighbors = F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, SEPARATOR, -1))
     fail = F.raise_error(F.concat(F.lit("malformed graph state line: "), line))
-    return lines.select(
-        F.when(ok, F.substring(line, F.lit(1), tab - 1)).otherwise(fail.cast("string")).alias("id"),
+    good = lines.where(F.when(ok, F.lit(True)).otherwise(fail.cast("boolean")))
+    return good.select(
+        F.substring(line, F.lit(1), tab - 1).alias("id"),
         rank_text.try_cast("double").alias("rank"),
         neighbors.alias("neighbors"),
     )

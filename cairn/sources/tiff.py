@@ -63,11 +63,12 @@ def _codec():
         if order is None or struct.unpack(order + "H", content[2:4])[0] != 42:
             raise ValueError(f"{path}: not a TIFF file")
         sizes = {1: 1, 2: 1, 3: 2, 4: 4}
-        pages = []
+        pages, seen = [], set()
         offset = struct.unpack(order + "I", content[4:8])[0]
         while offset:
-            if offset + 2 > len(content) or len(pages) > 1_000_000:
+            if offset + 2 > len(content) or offset in seen:
                 raise ValueError(f"{path}: broken page directory")
+            seen.add(offset)
             count = struct.unpack(order + "H", content[offset : offset + 2])[0]
             tags = {}
             for k in range(count):
@@ -84,14 +85,15 @@ def _codec():
             if tags.get(TAG_BITS, (1,))[0] != 8 or tags.get(TAG_SAMPLES, (1,))[0] != 1:
                 raise ValueError(f"{path}: only 8-bit grey pages are supported")
             compression = tags.get(TAG_COMPRESSION, (1,))[0]
-            strips = b"".join(
-                content[o : o + n] for o, n in zip(tags[TAG_STRIP_OFFSETS], tags[TAG_STRIP_BYTES])
-            )
+            strips = [content[o : o + n] for o, n in zip(tags[TAG_STRIP_OFFSETS], tags[TAG_STRIP_BYTES], strict=True)]
             if compression in (8, 32946):
-                strips = zlib.decompress(strips)
+                strips = [zlib.decompress(strip) for strip in strips]  # each is compressed by itself
             elif compression != 1:
                 raise ValueError(f"{path}: unsupported compression {compression}")
-            pages.append((width, height, bytes(strips[: width * height])))
+            pixels = b"".join(strips)
+            if len(pixels) != width * height:
+                raise ValueError(f"{path}: page {len(pages)} has {len(pixels)} bytes, not {width} x {height}")
+            pages.append((width, height, pixels))
         if not pages:
             raise ValueError(f"{path}: no pages")
         return pages
@@ -117,25 +119,17 @@ DECODED_SCHEMA = (
 )
 
 
-def decode_files(spark: SparkSession, path: str, expected_pages: DataFrame | None = None) -> DataFrame:
-    """Decode every ``<id>_image.tiff`` and ``<id>_dist.tiff`` under ``path``, one row per page.
+def decode_contents(files: DataFrame) -> DataFrame:
+    """Decode stack files given as ``path, content``, one row per page (see ``decode_files``).
 
-    A file that cannot be used (a name of another form, an empty or non-TIFF file, an
-    unsupported page format) gives one row with its ``error`` and no pages. With
-    ``expected_pages`` (``stack_id, pages``) every page of a file whose page count differs
-    carries an error too. Each file is decoded by one task.
+    A file is decoded whole by one task, so it must fit a row: at most 2 GB.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.tiff")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "content")
-    )
     decode_pages = decode
 
     def pages_of(batches):
         import os
+        import struct
+        import zlib
 
         import pandas as pd
 
@@ -150,14 +144,32 @@ def decode_files(spark: SparkSession, path: str, expected_pages: DataFrame | Non
                     continue
                 try:
                     decoded = decode_pages(bytes(content), file_path)
-                except (ValueError, KeyError, IndexError) as exc:
+                except (ValueError, KeyError, IndexError, struct.error, zlib.error) as exc:
                     rows.append((name, int(stem), kind, None, None, None, None, None, str(exc) or "unreadable TIFF"))
                     continue
                 for z, (w, h, px) in enumerate(decoded):
                     rows.append((name, int(stem), kind, z, len(decoded), w, h, px, None))
             yield pd.DataFrame(rows, columns=columns)
 
-    decoded = files.mapInPandas(pages_of, DECODED_SCHEMA)
+    return files.select("path", "content").mapInPandas(pages_of, DECODED_SCHEMA)
+
+
+def decode_files(spark: SparkSession, path: str, expected_pages: DataFrame | None = None) -> DataFrame:
+    """Decode every ``<id>_image.tiff`` and ``<id>_dist.tiff`` under ``path``, one row per page.
+
+    A file that cannot be used (a name of another form, an empty or non-TIFF file, an
+    unsupported page format) gives one row with its ``error`` and no pages. With
+    ``expected_pages`` (``stack_id, pages``) every page of a file whose page count differs
+    carries an error too. Each file is decoded by one task.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.tiff")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "content")
+    )
+    decoded = decode_contents(files)
     if expected_pages is None:
         return decoded
     want = expected_pages.select("stack_id", F.col("pages").alias("expected"))
@@ -184,8 +196,7 @@ def read_stacks(
     if on_error != "fail":
         raise ValueError(f"on_error must be 'fail' or 'skip', not {on_error!r}")
     failed = F.raise_error(F.concat(F.lit("rejected stack file "), F.col("file_name"), F.lit(": "), F.col("error")))
-    checked = F.when(F.col("error").isNull(), F.col("file_name")).otherwise(failed.cast("string"))
-    return decoded.select(checked.alias("file_name"), *cols[1:])
+    return decoded.where(F.when(F.col("error").isNull(), F.lit(True)).otherwise(failed.cast("boolean"))).select(*cols)
 
 
 def write_stacks(pages: DataFrame, folder: str) -> None:
