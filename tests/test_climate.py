@@ -131,3 +131,14 @@ def test_upsert_writes_new_table(spark, scratch):
     assert got[("ST9", 1880)] == (1, 1, 2, 1)
     assert got[("ST1", 1881)] == (0, 0, 30, 1)
     assert spark.read.parquet(prior).count() == 2
+
+
+def test_station_trends(spark, scratch):
+    from cairn.plans import climate as plans
+
+    lines = [f"S,{1990 + i}0101,TMIN,{10 * i}" for i in range(5)] + ["S,19950101,TMIN,-9999", "S,19900101,TMAX,7", "T,19900101,TMAX,x"]
+    spark.createDataFrame([("f.csv", i, t) for i, t in enumerate(lines)], "file_name string, line_no long, line string").write.parquet(
+        f"{scratch}/weather_lines.parquet"
+    )
+    (row,) = plans.station_trends(spark, scratch).collect()
+    assert (row.station, round(row.tmin_trend, 9), row.tmin_years, row.tmax_trend, row.tmax_years) == ("S", 10.0, 5, None, 1)

@@ -57,3 +57,10 @@ def test_pagerank_round_never_reshuffles_the_edges(spark, sf001):
     lines = plan.splitlines()
     scan = next(i for i, line in enumerate(lines) if "Scan ExistingRDD[src" in line)
     assert "Exchange" not in lines[scan - 1] and "Exchange" not in lines[scan - 2]
+
+
+def test_pages_are_parsed_once(spark, sf001):
+    from cairn.plans import links
+
+    for df in (links.link_edges(spark, sf001), links.malformed_pages(spark, sf001)):
+        assert _plan(df).count("ArrowEvalPython") == 1
