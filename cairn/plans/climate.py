@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cairn.functions.values import strict_long
 from cairn.operators import climate
-from cairn.session import read_table
-from cairn.sources.lines import read_lines, write_lines
+from cairn.session import delivered_table, read_table
+from cairn.sources.lines import delivered_lines, read_lines, write_lines
 from cairn.sources.weather import parse_readings as parse_lines
 from cairn.sources.weather import temperature_readings
 
@@ -94,24 +94,25 @@ def station_year_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_means_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Station means as the text lines the distributed job writes."""
-    return climate.means_lines(station_means(spark, folder))
+    return delivered_lines(climate.means_lines(station_means(spark, folder)), "station_means")
 
 
 def station_series_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly series as the text lines the secondary-sort job writes."""
-    return climate.series_lines(station_year_series(spark, folder))
+    return delivered_lines(climate.series_lines(station_year_series(spark, folder)), "station_year_series")
 
 
 def reading_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """TMIN/TMAX lines with a bad value or a bad date, with the reason."""
     readings = temperature_readings(_lines(spark, folder, "file_name", "line_no", "line", "loaded_at"))
-    return climate.quarantine(readings).select("file_name", "line_no", "line", "loaded_at", "reason")
+    bad = climate.quarantine(readings).select("file_name", "line_no", "line", "loaded_at", "reason")
+    return delivered_table(bad, "reading_quarantine")
 
 
 def station_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Saved per-(station, year) totals with the totals of the delivered lines added."""
     prior = read_table(spark, folder, "station_totals_prior")
-    return climate.merge_yearly_totals(prior, _yearly_totals(spark, folder))
+    return delivered_table(climate.merge_yearly_totals(prior, _yearly_totals(spark, folder)), "station_totals")
 
 
 def station_means_from_totals(spark: SparkSession, folder: str) -> DataFrame:

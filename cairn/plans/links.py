@@ -9,10 +9,10 @@ from cairn.functions.links import href_target
 from cairn.operators import linkgraph as lg
 from cairn.operators import pagerank as pr
 from cairn.operators.layout import spread
-from cairn.session import keep_settings, read_table, saved_step, state_folder
+from cairn.session import delivered_table, keep_settings, read_table, saved_step, state_folder
 from cairn.sources.dump import is_article, split_records
 from cairn.sources.graph_state import leaderboard_lines, state_lines
-from cairn.sources.lines import read_lines, write_ordered_lines
+from cairn.sources.lines import delivered_lines, read_lines, write_ordered_lines
 
 
 def _dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,8 @@ def link_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def malformed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Dump lines the extraction discards, with the reason."""
-    return lg.quarantine(lg.classify(spread(_dump(spark, folder)))).select("file_name", "line", "page", "reason")
+    bad = lg.quarantine(lg.classify(spread(_dump(spark, folder)))).select("file_name", "line", "page", "reason")
+    return delivered_table(bad, "malformed_pages")
 
 
 def link_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,12 +89,12 @@ def link_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Initial graph state: every vertex with rank 1/N and its out-links."""
     graph = _graph(spark, folder)
     n = graph.count()
-    return graph.select("id", F.lit(1.0 / n).alias("rank"), "neighbors")
+    return delivered_table(graph.select("id", F.lit(1.0 / n if n else 0.0).alias("rank"), "neighbors"), "link_graph")
 
 
 def link_graph_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The initial graph state as ``id<TAB>rank: [neighbors]`` lines."""
-    return state_lines(link_graph(spark, folder), sort_neighbors=True)
+    return delivered_lines(state_lines(link_graph(spark, folder), sort_neighbors=True), "link_graph")
 
 
 def graph_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cairn.operators import pagerank as pr
 from cairn.session import read_table, state_folder
 from cairn.sources import graph_state
+from cairn.sources.lines import delivered_lines, write_lines, write_ordered_lines
 
 
 def _state(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,17 +80,21 @@ def top_k_ranks(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
 
 def leaderboard_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The top-100 list as ``position<TAB>id: rank`` lines."""
-    return graph_state.leaderboard_lines(top_k_ranks(spark, folder))
+    lines = graph_state.leaderboard_lines(top_k_ranks(spark, folder)).checkpoint()
+    write_ordered_lines(lines, f"{state_folder(spark, 'leaderboard')}/lines", "position")
+    return lines
 
 
 def graph_state_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The saved state as ``page<TAB>rank: [neighbors]`` lines, neighbors in stored order."""
-    return graph_state.state_lines(_state(spark, folder), id_col="page")
+    return delivered_lines(graph_state.state_lines(_state(spark, folder), id_col="page"), "graph_state")
 
 
 def graph_state_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """State lines parsed back into ``(id, rank, neighbors)``."""
-    return graph_state.parse_state_lines(graph_state_lines(spark, folder))
+    """The state written as text files and read from them as ``(id, rank, neighbors)``."""
+    path = f"{state_folder(spark, 'graph_state')}/lines"
+    write_lines(graph_state.state_lines(_state(spark, folder), id_col="page"), path)
+    return graph_state.read_state_text(spark, path)
 
 
 def graph_state_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cairn.operators import words
 from cairn.operators.layout import spread
 from cairn.session import read_table
-from cairn.sources.lines import read_lines, write_lines
+from cairn.sources.lines import delivered_lines, read_lines, write_lines
 
 
 def _tokens(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
@@ -23,7 +23,7 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts as ``word<TAB>count`` lines."""
-    return words.word_lines(word_count(spark, folder))
+    return delivered_lines(words.word_lines(word_count(spark, folder)), "word_count")
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

@@ -30,6 +30,13 @@ def state_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cairn/{job}/{uuid.uuid4().hex}"
 
 
+def delivered_table(rows, job: str):
+    """Write a job's rows as a table under its state folder, and read them back from there."""
+    path = f"{state_folder(rows.sparkSession, job)}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def saved_step(spark: SparkSession, folder: str):
     """The finished table of one step of a job, or None, and the folder where a new try may write it.
 

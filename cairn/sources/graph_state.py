@@ -54,7 +54,7 @@ def parse_state_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def read_state_text(spark: SparkSession, *paths: str) -> DataFrame:
     """Read graph state text files."""
-    return parse_state_lines(spark.read.text(list(paths)), "value")
+    return parse_state_lines(spark.read.text(list(paths), lineSep="\n"), "value")
 
 
 def leaderboard_lines(top: DataFrame, style: str = "tab") -> DataFrame:

@@ -60,7 +60,9 @@ def test_pagerank_round_never_reshuffles_the_edges(spark, sf001):
 
 
 def test_pages_are_parsed_once(spark, sf001):
+    from cairn.operators import linkgraph
     from cairn.plans import links
 
-    for df in (links.link_edges(spark, sf001), links.malformed_pages(spark, sf001)):
+    lines = spark.read.parquet(f"{sf001}/wiki_dump.parquet")
+    for df in (links.link_edges(spark, sf001), linkgraph.quarantine(linkgraph.classify(lines))):
         assert _plan(df).count("ArrowEvalPython") == 1
