@@ -88,3 +88,25 @@ def classify(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def quarantine(classified: DataFrame) -> DataFrame:
     """Lines that give no record, with their reason."""
     return classified.where(F.col("reason").isNotNull()).drop("hrefs")
+
+
+def clicks_to(links: DataFrame, goal: str) -> DataFrame:
+    """``(id, clicks)`` for every page from which links ``(src, dst)`` lead to ``goal``.
+
+    A breadth-first search against the links: each round finds the pages one click further away, saves
+    them and goes on from these alone, until there are none.
+    """
+    links = links.select("src", "dst").distinct().checkpoint()
+    reached = links.sparkSession.createDataFrame([(goal, 0)], "id string, clicks int")
+    newest, clicks = reached, 0
+    while not newest.isEmpty():
+        clicks += 1
+        newest = (
+            links.join(newest.select(F.col("id").alias("dst")), "dst", "left_semi")
+            .select(F.col("src").alias("id")).distinct()
+            .join(reached, "id", "left_anti")
+            .withColumn("clicks", F.lit(clicks))
+            .checkpoint()
+        )
+        reached = reached.union(newest).checkpoint()
+    return reached

@@ -133,6 +133,18 @@ def in_degree_top(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return pr.top_k(lg.in_degrees(_records(spark, folder)), k, value="in_degree")
 
 
+def click_distance(spark: SparkSession, folder: str, goal: str | None = None) -> DataFrame:
+    """The fewest clicks from every page to ``goal``, by default the most linked-to page; null where no path leads."""
+    records = _records(spark, folder)
+    pages = lg.vertices(records)
+    if goal is None:
+        most = pr.top_k(lg.in_degrees(records), 1, value="in_degree").first()
+        if most is None:
+            return pages.select("id", F.lit(None).cast("int").alias("clicks"))
+        goal = most.id
+    return pages.join(lg.clicks_to(lg.edges(records), goal), "id", "left")
+
+
 def out_degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Number of vertices per out-degree."""
     return lg.adjacency(_records(spark, folder)).groupBy("out_degree").agg(F.count("*").alias("vertices"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -39,16 +37,16 @@ def run_to_table(aggregated: DataFrame, folder: str, available_now: bool = True)
 
 
 def _newest_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, int] | None:
-    """The newest compacted snapshot and the last batch it covers, if any."""
-    try:
-        snapshots = spark.read.parquet(f"{folder}/snapshots")
-    except AnalysisException:
-        return None
-    marks = [int(m.group(1)) for f in snapshots.inputFiles() if (m := re.search(r"/upto=(\d+)/", f))]
-    if not marks:
-        return None
-    upto = max(marks)
-    return snapshots.where(F.col("upto") == upto).drop("upto"), upto
+    """The newest snapshot whose job committed, and the last batch it covers, if any."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(f"{folder}/snapshots")
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(root)] if files.exists(root) else []
+    for upto in sorted((int(name.removeprefix("upto=")) for name in names if name.startswith("upto=")), reverse=True):
+        path = f"{folder}/snapshots/upto={upto}"
+        if files.exists(hadoop.Path(f"{path}/_SUCCESS")):
+            return spark.read.parquet(path), upto
+    return None
 
 
 def latest(spark: SparkSession, folder: str, keys: list[str], values: list[str]) -> DataFrame:

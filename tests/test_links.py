@@ -203,3 +203,11 @@ def test_hub_source_is_salted(spark, scratch):
     want, _ = _numpy_pagerank(names, edges, 0.15, rounds=10)
     got = {r.id: r.rank for r in plans.pagerank(spark, folder).collect()}
     assert max(abs(got[k] - want[k]) for k in want) < 1e-12
+
+
+def test_clicks_to_a_page(spark):
+    from cairn.operators.linkgraph import clicks_to
+
+    links = [("a", "b"), ("b", "c"), ("a", "c"), ("c", "a"), ("d", "a"), ("e", "d"), ("e", "e"), ("c", "x"), ("b", "c")]
+    got = {r.id: r.clicks for r in clicks_to(spark.createDataFrame(links, "src string, dst string"), "c").collect()}
+    assert got == {"c": 0, "a": 1, "b": 1, "d": 2, "e": 3}
