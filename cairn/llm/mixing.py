@@ -86,10 +86,10 @@ def mixing_order(
     seen = dict.fromkeys(given, 0)
     plan = []
     for slot, source in enumerate(cycle):
-        plan.append((source, seen[source], slot, given[source]))
+        plan.append((source, seen[source], slot))
         seen[source] += 1
     spark = docs.sparkSession
-    table = F.broadcast(spark.createDataFrame(plan, "s string, turn long, slot long, share long"))  # a row per slot
+    table = F.broadcast(spark.createDataFrame(plan, "s string, turn long, slot long"))  # a row per slot
 
     numbered = saved(
         keys.withColumn("draw", F.xxhash64("id"))
@@ -109,7 +109,7 @@ def mixing_order(
         .join(shared, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("number", F.col("base") + F.col("row") - F.col("first"))
         .withColumn("block", F.floor(F.col("number") / block))
-        .join(table.drop("share"), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") % F.col("share") == F.col("turn")))
+        .join(table, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") % F.col("share") == F.col("turn")))
         .select(
             F.col("id").alias(id_col),
             F.col("source").alias(source_col),

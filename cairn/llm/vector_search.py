@@ -149,6 +149,4 @@ def nearest(
     one_table = index.withColumn("buckets", F.slice("buckets", 1, 1))
     second = _search(one_table, hashed(rest, 1, axes), 1, axes, k)
     found = first.join(full, "query_id", "left_semi").unionByName(second)
-    return found.select(
-        "query_id", "rank", F.col("vec_id").alias("vec_id"), "score"
-    )
+    return found.select("query_id", "rank", "vec_id", "score")
