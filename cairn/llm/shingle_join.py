@@ -1,8 +1,9 @@
-"""Near-duplicate texts: a MinHash LSH forest finds candidates, exact Jaccard similarity decides."""
+"""Near-duplicate texts: banded min-hashes find candidates, exact Jaccard similarity decides."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,28 +14,53 @@ from cairn.llm.components import connected_components
 from cairn.llm.kernels import RollingHash, distinct, mix, runs, shingles, spanning_links, utf8
 from cairn.llm.tables import saved
 
-#: Min-hash values kept of each text; the trees of the forest order them differently.
-SIGNATURE = 128
 #: Texts of one side of a block of comparisons.
 BLOCK = 256
 
 
-def prefix_length(similarity: float, trees: int, longest: int, recall: float) -> int:
-    """Shorten the matched prefix from ``longest`` until pairs at ``similarity`` are found often enough.
+def prefix_length(similarity: float, bands: int, longest: int, recall: float) -> int:
+    """Shorten the bands from ``longest`` min-hashes until pairs at ``similarity`` are found often enough.
 
-    Two signatures agree in one place with probability ``similarity``, so they share a prefix of
-    length d in one of the trees with probability 1 - (1 - similarity**d)**trees.
+    Two texts agree in one min-hash with probability ``similarity``, so they agree in all d of one
+    of the bands with probability 1 - (1 - similarity**d)**bands.
     """
     length = longest
-    while length > 1 and 1 - (1 - similarity**length) ** trees < recall:
+    while length > 1 and 1 - (1 - similarity**length) ** bands < recall:
         length -= 1
     return length
 
 
-def _signatures(size: int, trees: int, length: int):
-    rng = np.random.default_rng(20240)
-    factors = rng.integers(0, 1 << 32, SIGNATURE, dtype=np.uint32) | np.uint32(1)
-    places = np.array([rng.permutation(SIGNATURE)[:length] for _ in range(trees)])
+def _factors(bands: int, length: int) -> np.ndarray:
+    """The multipliers of the min-hashes; every band has its own, so that bands miss pairs independently."""
+    return np.random.default_rng(20240).integers(0, 1 << 32, (length, bands), dtype=np.uint32) | np.uint32(1)
+
+
+def measured_recall(similarity: float, bands: int, length: int, pairs: int = 20000, values: int = 100) -> float:
+    """The share of random pairs of sets at ``similarity`` that agree in a whole band."""
+    rng = np.random.default_rng(5)
+    both = int(similarity * values + 1e-9)
+    sets = rng.integers(0, 1 << 32, (values, pairs), dtype=np.uint32)
+    met = np.zeros(pairs, bool)
+    for band in _factors(bands, length).T:
+        left = np.flatnonzero(~met)
+        for factor in band:
+            hashed = sets[:, left] * factor
+            left = left[hashed[:both].min(axis=0, initial=2**32 - 1) < hashed[both:].min(axis=0, initial=2**32 - 1)]
+        met[left] = True
+    return float(met.mean())
+
+
+@cache
+def band_length(similarity: float, bands: int, longest: int, recall: float) -> int:
+    """The longest bands whose measured recall reaches ``recall``."""
+    length = prefix_length(similarity, bands, longest, recall)
+    while length > 1 and measured_recall(similarity, bands, length) < recall:
+        length -= 1
+    return length
+
+
+def _signatures(size: int, bands: int, length: int):
+    factors = _factors(bands, length)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingHash()
@@ -48,11 +74,11 @@ def _signatures(size: int, trees: int, length: int):
                 value, at = distinct(found, at)
                 begin = at[:-1][some]
                 high = (value >> np.uint64(32)).astype(np.uint32)
-                least = np.stack([np.minimum.reduceat(high * f, begin) for f in factors], axis=1).astype(np.uint64)
-                prefix = np.zeros((len(some), trees), np.uint64)
-                for place in places.T:
-                    prefix = mix(prefix * np.uint64(31) + least[:, place] + np.uint64(1))
-                prefix ^= np.arange(trees, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                prefix = np.zeros((len(some), bands), np.uint64)
+                for row in factors:
+                    least = np.stack([np.minimum.reduceat(high * f, begin) for f in row], axis=1).astype(np.uint64)
+                    prefix = mix(prefix * np.uint64(31) + least + np.uint64(1))
+                prefix ^= np.arange(bands, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                 same = [np.add.reduceat(mix(value + np.uint64(k)), begin).view(np.int64) for k in (1, 2)]
                 flat = pa.array(prefix.view(np.int64).ravel())
                 yield pa.RecordBatch.from_arrays(
@@ -60,7 +86,7 @@ def _signatures(size: int, trees: int, length: int):
                         batch.column(0).slice(i, j - i).take(pa.array(some)),
                         pa.array(same[0]),
                         pa.array(same[1]),
-                        pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, trees, dtype=np.int32)), flat),
+                        pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, bands, dtype=np.int32)), flat),
                     ],
                     ["id", "set_a", "set_b", "prefixes"],
                 )
@@ -122,7 +148,7 @@ def jaccard_join(
     text_col: str = "text",
     size: int = 5,
     similarity: float = 0.8,
-    trees: int = 32,
+    bands: int = 32,
     longest: int = 16,
     recall: float = 0.99,
 ) -> DataFrame:
@@ -132,20 +158,21 @@ def jaccard_join(
     set of shingles; ``n_links``, the other documents it is similar enough to; ``class_id``, the
     smallest id that links reach; and ``kept``, whether it is that document.
 
-    Texts with the same set count once. Each tree of the forest orders the signatures by another
-    selection of places; texts that share a long enough prefix in a tree are candidates. All texts
-    that candidates connect are then compared exactly, in blocks of bounded size, so a group of any
-    size spreads over many tasks and no pair is written out.
+    Texts with the same set count once. Texts that agree in all min-hashes of one of the ``bands`` are
+    candidates. A band has ``longest`` min-hashes at most, and fewer until a pair at ``similarity`` is found
+    with probability ``recall``; closer pairs are found more often. All texts that candidates connect are
+    then compared exactly, in blocks of bounded size, so a group of any size spreads over many tasks and no
+    pair is written out.
 
     Null texts and texts without words link with nothing. A text of fewer than ``size`` words is
     one shingle. Rows that repeat an id get the same answer each. Rows with a null id stay, linked
     with nothing. Other columns are not read, so any names may occur.
     """
-    length = prefix_length(similarity, trees, longest, recall)
+    length = band_length(similarity, bands, longest, recall)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = rows.where("id IS NOT NULL")
     signed = saved(
-        known.mapInArrow(_signatures(size, trees, length), "id long, set_a long, set_b long, prefixes array<long>")
+        known.mapInArrow(_signatures(size, bands, length), "id long, set_a long, set_b long, prefixes array<long>")
     )
     sets = signed.groupBy("set_a", "set_b").agg(
         F.min("id").alias("copy_of"), F.count_distinct("id").alias("copies")

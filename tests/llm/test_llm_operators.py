@@ -63,6 +63,15 @@ def test_prefix_is_shortened_to_the_recall():
     assert 1 - (1 - 0.8**length) ** 32 >= 0.99 > 1 - (1 - 0.8 ** (length + 1)) ** 32
 
 
+def test_pairs_at_the_least_similarity_are_found(spark):
+    rows = []
+    for i in range(2000):
+        words = [f"{i}w{k}" for k in range(94)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:84] + [f"{i}x{k}" for k in range(10)]))]  # 80 of 100 shingles
+    linked = shingle_join.jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).where("n_links = 1").count()
+    assert linked >= 0.99 * len(rows)
+
+
 @pytest.mark.parametrize("length", [100, 131])
 def test_repeats_equal_brute_force(docs, no_docs, length):
     data = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
