@@ -8,45 +8,64 @@ So a source never runs a whole block ahead of its weight, nor behind it.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.llm.tables import saved
 
 
-def shares(weights: Mapping[str | None, float], slots: int) -> dict[str | None, int]:
-    """Whole numbers of slots in proportion to the weights, by largest remainders; one at least."""
-    names = sorted(weights, key=lambda s: (s is None, s))
-    if not names or min(weights.values()) <= 0 or slots < len(names):
-        raise ValueError("weights must be positive, and there must be a slot for each source")
-    free, total = slots - len(names), sum(weights.values())
-    exact = {s: weights[s] / total * free for s in names}
-    given = {s: 1 + int(exact[s]) for s in names}
-    for s in sorted(names, key=lambda s: int(exact[s]) - exact[s])[: slots - sum(given.values())]:
-        given[s] += 1
-    return given
+def pfair(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """For each slot, the number of the source that it goes to, and which of the source's blocks it takes.
 
-
-def pfair(given: Mapping[str | None, int]) -> list[str | None]:
-    """The source of each slot of a cycle in which each source gets its number of slots.
-
-    Earliest deadline first meets all deadlines, because the windows of all blocks fit the slots exactly.
+    When a source has no blocks left, the others share its slots by their weights. Earliest deadline first
+    meets all deadlines, because sources that flow evenly at their weights would meet them too.
     """
-    slots = sum(given.values())
-    names = list(given)
-    starts: list[list[tuple[int, int]]] = [[] for _ in range(slots)]
-    for k, s in enumerate(names):
-        for i in range(given[s]):
-            starts[i * slots // given[s]].append((-(-(i + 1) * slots // given[s]), k))
-    ready: list[tuple[int, int]] = []
-    order = []
-    for released in starts:
-        for block in released:
-            heapq.heappush(ready, block)
-        order.append(names[heapq.heappop(ready)[1]])
-    return order
+    weight, count = np.array(weights, float), np.array(blocks, np.int64)
+    order = np.argsort(count / weight, kind="stable")
+    ends = (count / weight)[order]  # when each source runs out, in time that passes evenly for every weight
+    gone = np.concatenate([[0], np.cumsum(count[order])])
+    flow = np.concatenate([np.cumsum(weight[order][::-1])[::-1], [0]])
+
+    def windows(k: int) -> Iterator[tuple[int, int]]:
+        for first in range(0, int(count[k]), 256):
+            time = np.arange(first, min(first + 256, count[k]) + 1) / weight[k]
+            out = np.searchsorted(ends, time)
+            slot = gone[out] + flow[out] * time
+            yield from zip(np.floor(slot[:-1] + 1e-6).tolist(), np.ceil(slot[1:] - 1e-6).tolist(), strict=True)
+
+    coming = [windows(k) for k in range(len(weight))]
+    taken = [0] * len(weight)
+    waiting = [(*next(coming[k]), k) for k in range(len(weight)) if count[k]]  # one block of each source at a time
+    heapq.heapify(waiting)
+    ready: list[tuple[float, int]] = []
+    slot = 0
+    while waiting or ready:
+        while waiting and (waiting[0][0] <= slot or not ready):
+            _, due, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (due, k))
+        _, k = heapq.heappop(ready)
+        yield k, taken[k]
+        taken[k] += 1
+        slot += 1
+        if window := next(coming[k], None):
+            heapq.heappush(waiting, (*window, k))
+
+
+def _plan(weights: Sequence[float], blocks: Sequence[int]):
+    def rows(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, first = pfair(weights, blocks), 0
+        while len(some := np.fromiter(islice(slots, 1 << 16), np.dtype((np.int64, 2)))):
+            columns = [pa.array(some[:, 0]), pa.array(some[:, 1]), pa.array(np.arange(first, first + len(some)))]
+            yield pa.RecordBatch.from_arrays(columns, ["of_source", "turn", "slot"])
+            first += len(some)
+
+    return rows
 
 
 def flattened_weights(docs: DataFrame, source_col: str = "source", power: float = 0.5) -> dict[str | None, float]:
@@ -61,7 +80,6 @@ def mixing_order(
     id_col: str = "doc_id",
     source_col: str = "source",
     block: int = 16,
-    slots: int = 1000,
 ) -> DataFrame:
     """Place every row of ``docs`` in a stream whose sources keep to their ``weights``.
 
@@ -70,27 +88,23 @@ def mixing_order(
     until a source runs out; then the others go on in their proportions. No row is dropped or repeated.
     Within a source the rows stand in an order given by a hash of their ids.
 
-    The schedule repeats after ``slots`` slots (at least ten for each source), so the driver plans one cycle
-    only, whatever the size of ``docs``. Rows are numbered in a range-partitioned sort, so a source of any size
-    spreads over all partitions. Null sources are a source of their own; rows may repeat ids. Each source of
-    ``docs`` needs a weight. Other columns are not read.
+    One task plans the order of all blocks, in memory that grows with the number of sources only. Rows are
+    numbered in a range-partitioned sort, so a source of any size spreads over all partitions. Null sources are
+    a source of their own; rows may repeat ids. Each source of ``docs`` needs a weight. Other columns are not read.
     """
     keys = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"))
-    missing = [r["source"] for r in keys.select("source").distinct().toLocalIterator() if r["source"] not in weights]
-    if missing:
+    rows = {r["source"]: r["count"] for r in keys.groupBy("source").count().toLocalIterator()}
+    if missing := [s for s in rows if s not in weights]:
         raise ValueError(f"no weight for {missing[:5]}")
-    if not weights:
-        return keys.select(F.col("id").alias(id_col), F.col("source").alias(source_col), F.lit(0).cast("long").alias("position"))
-    given = shares(weights, max(slots, 10 * len(weights)))
-    cycle = pfair(given)
-    seen = dict.fromkeys(given, 0)
-    plan = []
-    for slot, source in enumerate(cycle):
-        plan.append((source, seen[source], slot))
-        seen[source] += 1
+    if not all(0 < w < math.inf for w in weights.values()):
+        raise ValueError("weights must be positive")
+    names = sorted(rows, key=lambda s: (s is None, s))
     spark = docs.sparkSession
-    table = F.broadcast(spark.createDataFrame(plan, "s string, turn long, slot long"))  # a row per slot
-
+    plan = saved(
+        spark.range(0, 1, 1, 1).mapInArrow(
+            _plan([weights[s] for s in names], [-(-rows[s] // block) for s in names]), "of_source long, turn long, slot long"
+        )
+    )
     numbered = saved(
         keys.withColumn("draw", F.xxhash64("id"))
         .repartitionByRange(F.col("source"), F.col("draw"), F.col("id"))
@@ -103,18 +117,17 @@ def mixing_order(
     starts = F.broadcast(  # a row per source and partition
         runs.select(F.col("source").alias("of"), F.col("part").alias("at"), "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     )
-    shared = F.broadcast(spark.createDataFrame(list(given.items()), "name string, share long"))
+    numbers = F.broadcast(spark.createDataFrame([(s, k) for k, s in enumerate(names)], "name string, k long"))
     return (
         numbered.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at")))
-        .join(shared, F.col("source").eqNullSafe(F.col("name")))
+        .join(numbers, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("number", F.col("base") + F.col("row") - F.col("first"))
         .withColumn("block", F.floor(F.col("number") / block))
-        .join(table, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") % F.col("share") == F.col("turn")))
+        .join(plan, (F.col("k") == F.col("of_source")) & (F.col("block") == F.col("turn")))
         .select(
             F.col("id").alias(id_col),
             F.col("source").alias(source_col),
-            ((F.floor(F.col("block") / F.col("share")) * len(cycle) + F.col("slot")) * block + F.col("number") % block)
-            .cast("long").alias("position"),
+            (F.col("slot") * block + F.col("number") % block).cast("long").alias("position"),
         )
     )
 

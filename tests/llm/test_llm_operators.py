@@ -29,9 +29,8 @@ def texts(n=60, seed=3):
 
 
 @pytest.fixture(scope="module")
-def docs(spark):
-    rows = [(i, t, f"s{i % 3}" if i % 7 else None, "x", "y", 1) for i, t in enumerate(texts())]
-    return spark.createDataFrame(rows, DOCS)
+def no_docs(spark):
+    return spark.createDataFrame([], DOCS)
 
 
 @pytest.fixture(scope="module")
@@ -136,9 +135,9 @@ def test_pieces_are_lossless_and_repeatable(spark, docs):
 
 def test_mixing_stays_within_a_block(docs, no_docs):
     weights = {"s0": 5.0, "s1": 2.0, "s2": 1.0, None: 2.0}
-    order = mixing.mixing_order(docs, weights, block=2, slots=10).orderBy("position").collect()
+    order = mixing.mixing_order(docs, weights, block=2).orderBy("position").collect()
     assert sorted(r.doc_id for r in order) == sorted(r.doc_id for r in docs.collect())
-    share = {s: n / 40 for s, n in mixing.shares(weights, 40).items()}
+    share = {s: w / 10 for s, w in weights.items()}
     total, seen = Counter(r.source for r in order), Counter()
     for n, r in enumerate(order, 1):
         seen[r.source] += 1
@@ -150,6 +149,18 @@ def test_mixing_stays_within_a_block(docs, no_docs):
     assert mixing.mixing_order(no_docs, {}).count() == 0
 
 
+def test_long_mixes_keep_to_the_given_weights(spark):
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'large', concat('s', id % 19)) AS source")
+    weights = mixing.flattened_weights(docs)
+    order = mixing.mixing_order(docs, weights, block=4).orderBy("position").toPandas()
+    assert order["doc_id"].nunique() == len(order) == 100_000
+    sources = order["source"].to_numpy()[::4]
+    first_end = min(np.flatnonzero(sources == s)[-1] for s in weights)
+    for s, w in weights.items():
+        ahead = np.cumsum(sources[:first_end] == s) - w / sum(weights.values()) * np.arange(1, first_end + 1)
+        assert np.abs(ahead).max() < 1 + 1e-6
+
+
 def test_secrets(spark):
     rows = ["password = 'abc123XYZ' and AKIA" + "A1" * 8, "token=ab", "id " + "0123456789abcdef" * 2, None, "", "ToKeN: secret=abcdef é"]
     frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
