@@ -85,7 +85,7 @@ def cosine_groups(
     compared in blocks, so that a bucket of any size spreads over many tasks; only counts and
     a few links per block are written, never the pairs.
 
-    Vectors that are null, zero, of another length or hold null or non-finite components link with
+    Vectors that are null, zero, of another length than most or hold null or non-finite components link with
     nothing. Of rows that repeat an id, the greatest vector counts. Rows with a null id are left out.
     """
     one = (

@@ -126,7 +126,7 @@ def nearest(
     Hashing sees directions only, so the vectors should have similar lengths. Large buckets are split
     into blocks of bounded size.
 
-    Vectors that are null, zero, of another length or hold null or non-finite components take no part.
+    Vectors that are null, zero, of another length than most or hold null or non-finite components take no part.
     Of rows that repeat an id, the greatest vector counts. Rows with a null id are left out.
     """
     one = (

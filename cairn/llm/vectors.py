@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 
 def dimensions(rows: DataFrame, vector_col: str) -> int:
-    """The length of the longest vector; 0 without vectors."""
-    return rows.agg(F.max(F.size(vector_col))).first()[0] or 0
+    """The length that most vectors have, the greater one of equally frequent lengths; 0 without vectors."""
+    lengths = rows.groupBy(F.size(vector_col).alias("length")).count().where("length > 0")
+    most = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+    return most["length"] if most else 0
 
 
 def matrix(column: pa.Array, dims: int) -> tuple[np.ndarray, np.ndarray]:

@@ -122,6 +122,13 @@ def test_vector_groups_and_search(spark):
     assert sorted(r.vec_id for r in few) == [1, 2, 3]
 
 
+def test_an_overlong_vector_leaves_the_others_in(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert {r.vec_id: r.n_links for r in vector_dedup.cosine_groups(frame).collect()} == {1: 1, 2: 1, 3: 0, 4: 0}
+    assert [r.vec_id for r in vector_search.nearest(frame, "vec_id = 1").orderBy("rank").collect()] == [2, 3]
+
+
 def test_pieces_are_lossless_and_repeatable(spark, docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     odd = ["  a  b\nc é 日 ▁x \x00 🎉", " ", "▁▁ ▁", "a ", "\n\n a"]
