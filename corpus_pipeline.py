@@ -20,9 +20,21 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
-    dropped = shingle_join.jaccard_join(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, that with the smallest id, of each group of near duplicates.
+
+    Ids may be null or repeat: a document is known by its id and text, and rows that repeat both count once.
+    """
+    keyed = docs.withColumn("__key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+    rows = keyed.groupBy("__key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")).checkpoint()
+    groups = shingle_join.jaccard_join(keyed, "__key").select("__key", "class_id").distinct().join(rows, "__key").checkpoint()
+    first = groups.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__key"))["__key"].alias("first"))
+    dropped = groups.join(first, "class_id").where("__key <> first").select("__key")
+    kept = keyed.join(dropped, "__key", "left_anti")
+    repeated = rows.where("times > 1").select("__key")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "__key", "left_semi").dropDuplicates(["__key"])
+        kept = kept.join(repeated, "__key", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

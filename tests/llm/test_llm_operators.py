@@ -244,3 +244,11 @@ def test_pipeline(spark, sf001):
     assert out.columns == [*docs.columns, "pieces"] and 0 < out.count() < docs.count()
     assert out.where("text rlike 'password=[0-9a-f]{6}'").count() == 0
     assert out.select("doc_id").distinct().count() == out.count()
+def test_documents_with_repeated_or_missing_ids_are_kept_once(spark):
+    import corpus_pipeline
+
+    a, b = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    rows = [(1, a), (1, a), (None, a), (2, a + " more"), (None, b), (None, b), (3, "other words"), (3, "not the same at all")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.different_documents(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, b), (1, a), (3, "not the same at all"), (3, "other words")]
