@@ -193,6 +193,29 @@ def test_detector_learns_labelled_findings():
     assert secrets.fit_detector(x[:120], y[:120]) is None
 
 
+def test_a_key_at_the_end_of_a_long_address_is_found(spark):
+    rng = random.Random(2)
+
+    def key():  # made up for the test
+        return "".join(rng.choice("0123456789abcdefXYZ") for _ in range(24))
+
+    path = "//hooks.example.page/services/archive/index/of/pages/2024/"
+    ends = [(end, label) for i in range(150) for end, label in ((key(), True), (f"some-site-page{i}.html", False))]
+    rows = [(f"see {path[-rng.randrange(1, 25):]}{end} now", label) for end, label in ends]
+    x = np.array([secrets.window(t, *secrets.candidates(t)[0]) for t, _ in rows])
+    model = secrets.fit_detector(x, np.array([label for _, label in rows]))
+    texts = [f"see {path}{key()} now", f"see {path}some-site-page7.html now"]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in frame.select(secrets.redacted(F.col("text"), model)).collect()] == ["see [secret] now", texts[1]]
+
+
+def test_threshold_keeps_the_recall_of_findings_that_look_alike():
+    x = np.zeros((600, secrets.WIDTH), np.int64)
+    y = np.arange(600) % 6 == 0
+    model = secrets.fit_detector(x, y)
+    assert (secrets.probability(model, x[y]) >= model["threshold"]).mean() >= 0.98 and model["threshold"] < 0.5
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
     from cairn.llm import queries
