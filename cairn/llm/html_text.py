@@ -1,31 +1,31 @@
-"""Main text of web pages, found by deducing the template that the pages of a host share.
+"""Main text of web pages: what the pages of a host do not share, without menus, adverts and the like.
 
-Elements are tokens. Tokens that occur equally often in every page of a host have the same occurrence vector
-and form an equivalence class; the class of those that occur exactly once in each page is the page frame.
-Its elements nest, and what they enclose besides menus, adverts and the like are the slots that pages fill.
-The main text is the slot of the innermost frame element that holds most of the host's text.
+A token is a block of text together with the elements around it. Tokens that most pages of a host have belong
+to the host's template; the other blocks are what its pages fill in. Names of elements and classes help to
+tell menus, adverts and comments that differ from page to page.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text is never shown or never part of an article.
-APART = frozenset("script style template noscript head nav footer aside form button select textarea iframe svg dialog menu".split())
+APART = frozenset("script style template noscript head nav footer aside button select textarea iframe svg dialog menu".split())
 #: Words in a class or id that mark menus, page headers and footers, sidebars, notices, adverts, forms and comments.
 MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer form "
     "header login masthead menu modal nav navbar navigation newsletter notice notification popup promo related search share "
     "sidebar social sponsor sponsored subscribe".split()
 )
-#: Elements that can hold an article.
-HOLDERS = frozenset("html body main article section div td center".split())
+#: Of how many different pages, and of which share of a host's pages, a token of the template is part.
+LEAST_PAGES, LEAST_SHARE = 3, 0.5
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 "
@@ -37,6 +37,8 @@ _PIECES = re.compile(
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
+#: Open elements that the start of another one ends.
+_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -45,13 +47,19 @@ def _token(tag: str, attributes: str) -> tuple[str, bool]:
     if not attributes:
         return tag, tag in APART
     names = _WORDS.findall(" ".join("".join(m) for m in _NAMES.findall(attributes)).lower())
-    apart = tag in APART or (tag not in ("html", "body", "main", "article") and not MARKS.isdisjoint(names))
+    marks = MARKS - {"form"} if tag == "form" else MARKS
+    apart = tag in APART or (tag not in ("html", "body", "main", "article") and not marks.isdisjoint(names))
     return ".".join([tag, *names]), apart
 
 
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """The blocks of shown text outside menus and the like: the open elements' tokens, and the text."""
+    """The blocks of shown text outside menus and the like: the open elements' tokens, and the text.
+
+    Forms are left out too, unless one encloses more than half of the text, as a form around a whole page does.
+    """
     blocks: list[tuple[tuple[str, ...], str]] = []
+    in_form: list[int] = []
+    form = 0
     open_tags: list[tuple[str, str, bool]] = []
     parts: list[str] = []
     hidden, at = 0, 0
@@ -61,6 +69,13 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         parts.clear()
         if text:
             blocks.append((tuple(token for _, token, _ in open_tags), text))
+            in_form.append(form if any(name == "form" for name, _, _ in open_tags) else 0)
+
+    def leave(k: int) -> int:
+        """End the open elements from the k-th on; how many of them stood apart."""
+        ended = sum(apart for _, _, apart in open_tags[k:])
+        del open_tags[k:]
+        return ended
 
     for piece in _PIECES.finditer(html):
         if not hidden and piece.start() > at:
@@ -73,70 +88,54 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             flush()
         elif tag == "br":
             parts.append(" ")
-        if tag in _VOID or not (tag in HOLDERS or tag in APART or tag in BLOCKS and tag not in ("p", "li", "dt", "dd")):
+        if tag in _VOID:
             continue
-        if not piece.group(3):
-            token, apart = _token(tag, piece.group(5))
+        if piece.group(3):
+            k = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == tag), None)
+            if k is not None:
+                hidden -= leave(k)
+            continue
+        if tag in BLOCKS:
+            k = len(open_tags) - 1
+            while k >= 0 and (open_tags[k][0] in ("p", *_ENDS.get(tag, ())) or open_tags[k][0] not in BLOCKS):
+                if open_tags[k][0] in BLOCKS:
+                    hidden -= leave(k)
+                k -= 1
+        token, apart = _token(tag, piece.group(5))
+        if tag in BLOCKS or apart or hidden:  # other elements count only where they stand apart
             open_tags.append((tag, token, apart))
             hidden += apart
-        elif any(name == tag for name, _, _ in open_tags):
-            while True:
-                name, _, apart = open_tags.pop()
-                hidden -= apart
-                if name == tag:
-                    break
+            form += tag == "form"
     if not hidden:
         parts.append(html[at:])
     flush()
-    return blocks
+    chars = Counter()
+    for number, (_, text) in zip(in_form, blocks, strict=True):
+        chars[number] += len(text)
+    return [b for number, b in zip(in_form, blocks, strict=True) if not number or 2 * chars[number] > chars.total()]
 
 
-def _main_text(html: str, root: str | None) -> str:
-    blocks = text_blocks(html)
-    for holder in (root, "article", "main", "body"):
-        if holder and any(holder in path for path, _ in blocks):
-            return "\n".join(text for path, text in blocks if holder in path)
-    return "\n".join(text for _, text in blocks)
+def _tokens(html: str) -> list[tuple[int, str]]:
+    """A hash of each block with the elements around it, and its text."""
+    return [
+        (int.from_bytes(blake2b("\0".join([*path, text]).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True), text)
+        for path, text in text_blocks(html)
+    ]
 
 
-def frames(pages: DataFrame) -> DataFrame:
-    """``host, root``: the frame element of each host that holds its pages' main text."""
+def templates(pages: DataFrame) -> DataFrame:
+    """``host, template``: the tokens that most pages of each host share. Equal pages count once."""
 
-    @F.arrow_udf("array<struct<token:string,times:int,depth:int,chars:long>>")
+    @F.arrow_udf("array<long>")
     def tokens(column: pa.Array) -> pa.Array:
-        rows = []
-        for html in column.to_pylist():
-            times, chars, depth = Counter(), Counter(), {}
-            last: tuple[str, ...] = ()
-            for path, text in text_blocks(html or ""):
-                for k, token in enumerate(path):
-                    if last[: k + 1] != path[: k + 1]:
-                        times[token] += 1
-                    depth.setdefault(token, k)
-                for token in set(path):
-                    chars[token] += len(text)
-                last = path
-            rows.append([{"token": t, "times": n, "depth": depth[t], "chars": chars[t]} for t, n in times.items() if t.split(".")[0] in HOLDERS])
-        kind = pa.struct([("token", pa.string()), ("times", pa.int32()), ("depth", pa.int32()), ("chars", pa.int64())])
-        return pa.array(rows, pa.list_(kind))
-
-    seen = pages.select("host", "id", F.explode(tokens("html")).alias("t")).select("host", "id", "t.*")
-    vectors = seen.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("id", "times")).alias("vector"),
-        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("once"),
-        F.count("*").alias("pages"),
-        F.sum("chars").alias("chars"),
-        F.max("depth").alias("depth"),
-    )
-    host = Window.partitionBy("host")
-    frame = (
-        vectors.withColumn("of", F.max("pages").over(host))
-        .where("vector = once AND pages = of")  # the class of tokens that occur once in each page
-        .withColumn("most", F.max("chars").over(host))
-        .where("chars >= 0.6 * most")
-    )
-    named = F.split("token", "[.]")[0].isin("article", "main")
-    return frame.groupBy("host").agg(F.max_by("token", F.struct(named, "depth", "token")).alias("root"))
+        return pa.array([sorted({token for token, _ in _tokens(html or "")}) for html in column.to_pylist()], pa.list_(pa.int64()))
+
+    found = pages.select("host", tokens("html").alias("tokens")).where(F.size("tokens") > 0)
+    different = found.groupBy("host", F.xxhash64("tokens").alias("page")).agg(F.first("tokens").alias("tokens")).checkpoint()
+    hosts = different.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    seen = different.select("host", F.explode("tokens").alias("token")).groupBy("host", "token").agg(F.count("*").alias("times"))
+    shared = seen.where(F.col("times") >= LEAST_PAGES).join(hosts, "host").where(F.col("times") > LEAST_SHARE * F.col("pages"))
+    return shared.groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -144,19 +143,23 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by
     line breaks in page order. Menus, page headers and footers, sidebars, notices, adverts, forms, scripts,
-    styles and reader comments are left out; nothing else is dropped.
+    styles and reader comments are left out, and so is text that more than half of a host's pages have in the
+    same place, if the host has three different pages at least; nothing else is dropped.
 
     Templates are deduced from counts summed per host and element, so a host may hold any share of the pages.
-    Pages without the host's frame element fall back to their own article, main part or body. Null and empty
-    pages give an empty text; pages without a host share one template. Rows may repeat ids. Other columns are not read.
+    Null and empty pages give an empty text; pages without a host share one template. Rows may repeat ids. Other columns are not read.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, "^[A-Za-z][^:/?#]*://([^/?#]*)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
 
     @F.arrow_udf("string")
-    def extract(html: pa.Array, root: pa.Array) -> pa.Array:
-        return pa.array([_main_text(h or "", r) for h, r in zip(html.to_pylist(), root.to_pylist(), strict=True)], pa.string())
-
-    return rows.join(frames(rows).checkpoint(), "host", "left").select(
-        F.col("id").alias(id_col), F.col("url").alias(url_col), extract("html", "root").alias("text")
+    def extract(html: pa.Array, template: pa.Array) -> pa.Array:
+        texts = []
+        for page, known in zip(html.to_pylist(), template.to_pylist(), strict=True):
+            shared = frozenset(known or ())
+            texts.append("\n".join(text for token, text in _tokens(page or "") if token not in shared))
+        return pa.array(texts, pa.string())
+
+    return rows.join(templates(rows).checkpoint(), "host", "left").select(
+        F.col("id").alias(id_col), F.col("url").alias(url_col), extract("html", "template").alias("text")
     )

@@ -29,8 +29,9 @@ def texts(n=60, seed=3):
 
 
 @pytest.fixture(scope="module")
-def no_docs(spark):
-    return spark.createDataFrame([], DOCS)
+def docs(spark):
+    rows = [(i, t, f"s{i % 3}" if i % 7 else None, "x", "y", 1) for i, t in enumerate(texts())]
+    return spark.createDataFrame(rows, DOCS)
 
 
 @pytest.fixture(scope="module")
@@ -247,6 +248,14 @@ def test_main_text(spark):
     assert html_text.main_text(frame.where("page_id < 0")).count() == 0
 
 
+def test_main_text_keeps_all_slots_and_drops_the_template(spark):
+    page = """<body><form id="form1"><div class="top"><p>Our shop sells everything</p></div><div class="content"><div class="intro">Intro %d</div>
+    <div class="story"><p>Story %d is <span class="ad">cheap %d</span>long, much longer than its intro<p class="advert">buy %d<li class="comment">nice %d</div></div></form></body>"""
+    frame = spark.createDataFrame([(i, "http://c.example/", page % ((i,) * 5)) for i in range(4)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.main_text(frame).collect()}
+    assert got == {i: f"Intro {i}\nStory {i} is long, much longer than its intro" for i in range(4)}
+
+
 def test_chats_read_back(spark):
     rows = [(1, 2, "assistant", r"a\l<b> </turn>"), (1, 1, "user", None), (1, 3, "assistant", "\\"), (1, 4, "user<", "<next>"),
             (2, None, None, "x"), (2, None, None, "x"), (None, 1, "assistant", "")]
@@ -267,6 +276,8 @@ def test_pipeline(spark, sf001):
     assert out.columns == [*docs.columns, "pieces"] and 0 < out.count() < docs.count()
     assert out.where("text rlike 'password=[0-9a-f]{6}'").count() == 0
     assert out.select("doc_id").distinct().count() == out.count()
+
+
 def test_documents_with_repeated_or_missing_ids_are_kept_once(spark):
     import corpus_pipeline
 
