@@ -7,11 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import html_text, mixing, pieces, quality, repeats, secrets, shingle_join, vector_dedup, vector_search
+from cairn.llm import (
+    fill_middle, html_text, mixing, pieces, quality, repeats, secrets, shingle_join, token_alignment, toxicity, vector_dedup,
+    vector_search,
+)
 from cairn.session import read_table
 
 #: Texts with a lower quality score are rejected.
 LEAST_QUALITY = 0.3
+#: Texts with at least this score count as toxic.
+LEAST_TOXICITY = 0.5
 
 
 def piece_model() -> str:
@@ -19,6 +24,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_level_model() -> str:
+    """The byte-level tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def held_out(doc_id: Column) -> Column:
     """A fifth of all documents, whose labels are kept for measuring."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
@@ -103,3 +113,29 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def middle_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, as sizes and digests of the output and of the text restored from it."""
+    docs = read_table(spark, folder, "documents")
+    done = docs.select("doc_id", fill_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("f"))
+    return done.select(
+        "doc_id", "f.n", "f.form", "f.prefix_chars", "f.middle_chars",
+        F.sha2("f.output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.original_text(F.col("f.output"), F.col("f.form")), 256).alias("restored_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document, to move a model from one to the other."""
+    return token_alignment.align_documents(read_table(spark, folder, "documents"), byte_level_model(), piece_model())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the toxicity of every document, to keep insults out of training data."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
+    score = toxicity.toxicity_score(F.col("text"), model)
+    return docs.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= LEAST_TOXICITY).cast("int")
+    )
