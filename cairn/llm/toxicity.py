@@ -55,14 +55,14 @@ def _spaced(buf: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _window_scores(kinds: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The machine's value, without its bias, of the window that begins at each character."""
+    """The machine's value, without its bias, of the window whose last subsequence begins at each character."""
     n = len(kinds) - GAP
     first, second, total = kinds[:n] * KINDS**2, kinds * KINDS, np.zeros(n, np.float32)
     for q in range(2, SPAN + 1):
         start = first + kinds[q : n + q]
         total += np.float32(DECAY**q) * sum(weights.take(start + second[p : n + p], mode="clip") for p in range(1, q))
     sums = np.concatenate([[0], np.cumsum(total, dtype=np.float64)])
-    return sums[np.minimum(np.arange(n) + WINDOW, n)] - sums[:-1]
+    return sums[1:] - sums[np.maximum(np.arange(n) + 1 - WINDOW, 0)]
 
 
 def _summary(value: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -212,7 +212,7 @@ def _fit(buf: np.ndarray, off: np.ndarray, toxic: np.ndarray, landmarks: int, co
     def against_landmarks(kinds: np.ndarray, window: np.ndarray) -> np.ndarray:
         x = np.zeros((len(window), len(codes)), np.float32)
         for step in range(WINDOW):
-            i = np.minimum(window + step, len(kinds) - SPAN - 1)
+            i = np.maximum(window - step, 0)
             for q in range(2, SPAN + 1):
                 for p in range(1, q):
                     x += np.float32(DECAY**q) * table[row[(kinds[i] * KINDS + kinds[i + p]) * KINDS + kinds[i + q]]]
