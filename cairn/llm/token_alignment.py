@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from cairn.llm.tables import saved
 
 #: How byte-level tokenizers cut a text before merging bytes: short English endings, words, numbers, signs, blanks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Texts are aligned in parts of about this many bytes, as their tokens take much more room.
+PART_BYTES = 1 << 18
 _SPACE = "▁"
 _RESULT = "struct<n_a:bigint,n_b:bigint,groups:string,links:array<int>>"
 
@@ -111,11 +114,11 @@ class _Aligner:
         a = [self.first(" " + t) if t else [] for t in texts]
         b = self.second([t or "" for t in texts], num_threads=1)
         for k, text in enumerate(texts):
-            raw = (" " + text).encode() if text else b""
-            if any(b"".join(map(tokens.__getitem__, ids)) != raw for tokens, ids in ((self.known.a, a[k]), (self.known.b, b[k]))):
+            # tokens of bytes always give the text back; pieces don't if it holds their sign for a space
+            if text and b"".join(map(self.known.b.__getitem__, b[k])) != (" " + text).encode():
                 a[k], b[k] = [], []
         count = [np.array([len(ids) for ids in side], np.int64) for side in (a, b)]
-        ids = [np.fromiter((i for own in side for i in own), np.int64, n.sum()) for side, n in zip((a, b), count, strict=True)]
+        ids = [np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip((a, b), count, strict=True)]
         ends = [np.cumsum(size[i]) for size, i in zip(self.size, ids, strict=True)]
         common = [np.isin(x, y, assume_unique=True) for x, y in (ends, ends[::-1])]
         until = [np.flatnonzero(c) + 1 for c in common]  # the tokens up to the end of each group
@@ -155,8 +158,8 @@ def aligned(spark: SparkSession, text: Column, known: Vocabularies) -> Column:
         aligner = _Aligner(sent.value)
         for texts in batches:
             _, off = utf8(texts)
-            parts = [aligner.align(texts.slice(i, j - i).to_pylist()) for i, j in runs(off)]
-            yield pa.concat_arrays(parts or [aligner.align([])])
+            for i, j in runs(off, PART_BYTES):
+                yield aligner.align(texts.slice(i, j - i).to_pylist())
 
     return align(text)
 
