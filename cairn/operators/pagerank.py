@@ -164,7 +164,7 @@ def iterate(
     was saved with another ``alpha`` is refused. With
     ``tolerance`` the loop stops once the sum of absolute changes falls below it (at most
     ``max_rounds``); otherwise it runs exactly ``rounds`` rounds. Returns the final state and
-    the number of rounds run.
+    the number of rounds run, 0 for a graph without vertices.
     """
     weighted = checkpoint_partitioned(weighted)
     keep_settings(spark, f"{state_dir}/settings", alpha=alpha)
@@ -175,7 +175,7 @@ def iterate(
         delta, _ = _save(first, path)
         state = spark.read.parquet(path)
     n = state.count()
-    limit = max_rounds if tolerance is not None else rounds
+    limit = 0 if n == 0 else max_rounds if tolerance is not None else rounds
     done = 0
     for k in range(1, limit + 1):
         saved, path = saved_step(spark, f"{state_dir}/round-{k}")

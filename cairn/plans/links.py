@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.functions.links import href_target
 from cairn.operators import linkgraph as lg
 from cairn.operators import pagerank as pr
+from cairn.operators import reach
 from cairn.operators.layout import spread
 from cairn.session import delivered_table, keep_settings, read_table, saved_step, state_folder
 from cairn.sources.dump import is_article, split_records
@@ -206,9 +209,14 @@ def pagerank_converged(
     return final.select("id", "rank", F.lit(done).cast("int").alias("rounds"))
 
 
-def top_pages(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
-    """The hundred highest-ranked pages after ten rounds, ties by id, numbered from 0."""
-    return pr.top_k(pagerank(spark, folder), k)
+def top_pages(spark: SparkSession, folder: str, k: int = 100, state_dir: str | None = None) -> DataFrame:
+    """The hundred highest-ranked pages after ten rounds, ties by id, numbered from 0.
+
+    Saves the links, every round and, as one ordered text file, the list under ``state_dir``, by default a new folder;
+    with the folder of a stopped run it goes on from the last finished step.
+    """
+    state_dir = state_dir or state_folder(spark, "top_pages")
+    return rank_lines(spark, lambda: _dump(spark, folder), f"{state_dir}/list", state_dir, k=k)
 
 
 def top_pages_alpha_02(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
@@ -233,12 +241,41 @@ def run_top_pages(
     or another ``alpha`` need another ``state_dir``. ``style`` is that of ``leaderboard_lines``.
     """
     keep_settings(spark, f"{state_dir}/settings", inputs=inputs, alpha=alpha)
+    return rank_lines(spark, lambda: read_lines(spark, *inputs), output, state_dir, alpha, rounds, k, style)
+
+
+def rank_lines(
+    spark: SparkSession,
+    dump: Callable[[], DataFrame],
+    output: str,
+    state_dir: str,
+    alpha: float = 0.15,
+    rounds: int = 10,
+    k: int = 100,
+    style: str = "tab",
+) -> DataFrame:
+    """The top-k list of the dump lines that ``dump`` returns, written to ``output`` too; see ``run_top_pages``."""
     records, path = saved_step(spark, f"{state_dir}/links")
     if records is None:
-        lines = spread(read_lines(spark, *inputs)).select("line")
-        lg.with_targets(lg.parse_articles(split_records(lines))).write.parquet(path)
+        lg.with_targets(lg.parse_articles(split_records(spread(dump()).select("line")))).write.parquet(path)
         records = spark.read.parquet(path)
     final, _, _ = rank_graph(spark, records, state_dir, alpha, rounds)
-    top = pr.top_k(final, k)
+    top = pr.top_k(final, k).checkpoint()
     write_ordered_lines(leaderboard_lines(top, style), output, "position")
     return top
+
+
+# -- shape of the graph ------------------------------------------------------------------------
+
+
+def strong_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages among which a reader can click from each to every other, named by their smallest id, and their number."""
+    records = _records(spark, folder)
+    found = reach.strong_components(lg.vertices(records), lg.edges(records)).checkpoint()
+    return found.join(found.groupBy("component").agg(F.count("*").alias("pages")), "component").select("id", "component", "pages")
+
+
+def page_reach(spark: SparkSession, folder: str, clicks: int = 3) -> DataFrame:
+    """About how many pages, itself included, a reader can reach from each page within ``clicks`` clicks."""
+    records = _records(spark, folder)
+    return reach.reachable(lg.vertices(records), lg.edges(records), clicks)

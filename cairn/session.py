@@ -37,8 +37,8 @@ def delivered_table(rows, job: str):
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def saved_step(spark: SparkSession, folder: str):
-    """The finished table of one step of a job, or None, and the folder where a new try may write it.
+def finished_step(spark: SparkSession, folder: str) -> tuple[bool, str]:
+    """Whether one step of a job is finished, and the folder that holds it or where a new try may write it.
 
     Each try has a folder of its own. Only a try whose job committed (it left ``_SUCCESS``) counts; what a
     stopped job left behind is passed over and stays.
@@ -49,12 +49,33 @@ def saved_step(spark: SparkSession, folder: str):
         path = f"{folder}/try-{number}"
         files = hadoop.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if files.exists(hadoop.Path(f"{path}/_SUCCESS")):
-            return spark.read.parquet(path), path
+            return True, path
         if not files.exists(hadoop.Path(path)):
-            return None, path
+            return False, path
         number += 1
 
 
+def saved_step(spark: SparkSession, folder: str):
+    """The finished table of one step of a job, or None, and the folder where a new try may write it."""
+    finished, path = finished_step(spark, folder)
+    return (spark.read.parquet(path) if finished else None), path
+
+
+def newest_version(spark: SparkSession, folder: str):
+    """The newest complete version of a table that is saved anew each time, or None, and the next version's folder.
+
+    Readers keep the version they opened while the next one is written, and move on once that is complete.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(root)] if files.exists(root) else []
+    numbers = sorted(int(name.removeprefix("version-")) for name in names if name.startswith("version-"))
+    complete = [n for n in numbers if files.exists(hadoop.Path(f"{folder}/version-{n}/_SUCCESS"))]
+    table = spark.read.parquet(f"{folder}/version-{complete[-1]}") if complete else None
+    return table, f"{folder}/version-{numbers[-1] + 1 if numbers else 0}"
+
+
 def keep_settings(spark: SparkSession, folder: str, **settings) -> None:
     """Save a job's settings with its state; refuse state that was saved with other settings."""
     text = json.dumps(settings, sort_keys=True)
