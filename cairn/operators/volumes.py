@@ -10,10 +10,12 @@ varies fastest. A centre needs ``X//2 <= x < width - X//2`` and likewise for y a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FOREGROUND, BACKGROUND, UNKNOWN = 1, 0, -1
+# The greatest distance of a foreground voxel.
+FOREGROUND_DISTANCE = 1
 VOXEL_SCHEMA = "stack_id bigint, x int, y int, z int, brightness int, distance int"
 CENTRE_SCHEMA = "stack_id bigint, x int, y int, z int, label int, brightness int, width int"
 PATCH_SCHEMA = "stack_id bigint, x int, y int, z int, label int, neighbours array<smallint>"
@@ -404,6 +406,16 @@ def sample_centres(
     return kept.orderBy(uniform(seed, "pick", *keys), *keys).limit(n)
 
 
+def sample_per_label(rows: DataFrame, n: int, seed: int, keys=("stack_id", "x", "y", "z")) -> DataFrame:
+    """``n`` random rows of each label, or all of one that has fewer.
+
+    The order is a seeded hash of the row's key, so it doesn't depend on the partitioning. Each partition passes on its
+    first ``n`` rows per label at most.
+    """
+    order = Window.partitionBy("label").orderBy(uniform(seed, "balance", *keys), *keys)
+    return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).drop("place")
+
+
 def exemplars(patches: DataFrame, seed: int, keys=("stack_id", "x", "y", "z")) -> DataFrame:
     """One patch per label, chosen by a seeded hash, without collecting any group."""
     cols = [c for c in patches.columns]

@@ -12,6 +12,10 @@ from cairn.sources.lines import delivered_lines, read_lines, write_lines
 from cairn.sources.weather import parse_readings as parse_lines
 from cairn.sources.weather import temperature_readings
 
+# The value that marks a missing reading.
+MISSING = -9999
+
+
 def _origin():
     """Where a line came from: ``file:line_no:text``."""
     return F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"), F.col("line"))
@@ -70,15 +74,47 @@ def _yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_yearly_means(spark: SparkSession, folder: str) -> DataFrame:
     """Means per station and calendar year; readings with an invalid date are skipped."""
-    return climate.means_from_totals(_yearly_totals(spark, folder), "station", "year").select(
+    return climate.yearly_means(climate.with_year(_temperatures(spark, folder))).select(
         "station", F.col("year").cast("int").alias("year"), "mean_tmin", "mean_tmax"
     )
 
 
+def _present_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    present = _temperatures(spark, folder).where(F.coalesce("tmin", "tmax") != MISSING)
+    return climate.yearly_means(climate.with_year(present))
+
+
+def station_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of years in which a station's temperatures keep their level, such as between moves of the station."""
+    return climate.breaks(_present_yearly(spark, folder))
+
+
+def station_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Low, middle and high temperatures per station, merged from saved summaries of each delivered file.
+
+    The summaries stay under the job's state folder, so a later delivery needs no second look at these lines.
+    """
+    readings = climate.drop_invalid(temperature_readings(_lines(spark, folder, "file_name", "line"))).where(F.col("value") != MISSING)
+    saved = delivered_table(climate.summaries(readings, "station", "element", "file_name"), "station_quantiles")
+    return climate.quantiles(saved, "station", "element")
+
+
+def daily_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    """One checked row per station and day; later deliveries correct earlier ones, and flagged readings don't count."""
+    readings = temperature_readings(_lines(spark, folder, "file_name", "line_no", "line", "loaded_at"))
+    flag = F.coalesce(F.get(F.split("line", ",", -1), F.lit(5)), F.lit(""))
+    good = climate.drop_invalid(readings).where((F.col("value") != MISSING) & F.col("obs_date").isNotNull() & (flag == ""))
+    return climate.daily(good)
+
+
+def temperature_anomalies(spark: SparkSession, folder: str, first_year: int = 1961, last_year: int = 1990) -> DataFrame:
+    """How much warmer or colder than normal each year was, averaged over all stations."""
+    return climate.anomalies(daily_temperatures(spark, folder), first_year, last_year)
+
+
 def station_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares slope per year of each station's yearly mean temperatures; -9999 marks a missing reading."""
-    present = _temperatures(spark, folder).where(F.coalesce("tmin", "tmax") != -9999)
-    yearly = climate.yearly_means(climate.with_year(present))
+    yearly = _present_yearly(spark, folder)
     return yearly.groupBy("station").agg(
         F.regr_slope("mean_tmin", "year").alias("tmin_trend"),
         F.count("mean_tmin").alias("tmin_years"),
@@ -317,3 +353,32 @@ STATION_YEAR_SERIES_SQL = _TEMPERATURE_READINGS_SQL + """
 SELECT station, list(struct_pack(year := year, mean_tmin := mean_tmin, mean_tmax := mean_tmax) ORDER BY year) AS series
 FROM y GROUP BY station
 """
+
+DAILY_TEMPERATURES_SQL = """
+WITH f AS (SELECT *, string_split(line, ',') AS a FROM weather_lines),
+r AS (
+  SELECT file_name, line_no, loaded_at, a[1] AS station, a[3] AS element,
+         CASE WHEN regexp_full_match(a[4], '[+-]?[0-9]+') THEN TRY_CAST(a[4] AS BIGINT) END AS value,
+         CASE WHEN regexp_full_match(a[2], '[0-9]{8}') THEN CAST(TRY_STRPTIME(a[2], '%Y%m%d') AS DATE) END AS obs_date
+  FROM f WHERE a[3] IN ('TMIN', 'TMAX') AND coalesce(a[6], '') = ''
+), last AS (
+  SELECT station, obs_date, element, value FROM r WHERE value <> -9999 AND obs_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station, obs_date, element ORDER BY loaded_at DESC, file_name DESC, line_no DESC, value DESC) = 1
+)
+SELECT station, obs_date, max(value) FILTER (WHERE element = 'TMIN') AS tmin, max(value) FILTER (WHERE element = 'TMAX') AS tmax
+FROM last GROUP BY station, obs_date
+"""
+
+TEMPERATURE_ANOMALIES_SQL = f"""
+WITH days AS ({DAILY_TEMPERATURES_SQL}),
+v AS (
+  SELECT station, 'TMIN' AS element, obs_date, tmin AS value FROM days WHERE tmin IS NOT NULL
+  UNION ALL SELECT station, 'TMAX', obs_date, tmax FROM days WHERE tmax IS NOT NULL
+), normal AS (
+  SELECT station, element, month(obs_date) AS month, avg(value) AS normal FROM v WHERE year(obs_date) BETWEEN 1961 AND 1990 GROUP BY ALL
+), yearly AS (
+  SELECT station, element, year(obs_date) AS year, avg(value - normal) AS anomaly
+  FROM v JOIN normal USING (station, element) WHERE month(obs_date) = month GROUP BY ALL
+)
+SELECT element, CAST(year AS INTEGER) AS year, avg(anomaly) AS anomaly, count(*) AS stations FROM yearly GROUP BY element, year
+"""

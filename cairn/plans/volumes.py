@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators import shapes
 from cairn.operators import volumes as vol
 from cairn.session import read_table, state_folder
 from cairn.sources import stacks
-from cairn.sources.tiff import decode_contents, write_images
+from cairn.sources.tiff import decode_contents, write_images, write_stacks
 
 TRAINING_SHAPE = (21, 21, 7)
 DEFAULT_SEED = 1234
@@ -210,6 +213,40 @@ def run_training_set(
     return validation
 
 
+# -- objects, distances and balanced samples ---------------------------------------------------
+
+
+def _with_mask(layers: DataFrame, nearest: int) -> DataFrame:
+    """Add ``mask``, a byte per voxel that is 1 where its distance is ``nearest`` at most."""
+
+    @F.pandas_udf("binary")
+    def mask(dist: pd.Series) -> pd.Series:
+        return dist.map(lambda p: (np.frombuffer(p, np.uint8) <= nearest).tobytes())
+
+    return layers.withColumn("mask", mask("dist"))
+
+
+def stack_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """The separate foreground objects of every valid stack: where each one lies, how large and how bright it is."""
+    return shapes.objects(_with_mask(_layers(spark, folder), vol.FOREGROUND_DISTANCE))
+
+
+def distance_stacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance images made from the masks of all valid stacks, each also written as one TIFF file ``<stack_id>_dist.tiff``."""
+    out = state_folder(spark, "distance_stacks")
+    shapes.distances(_with_mask(_layers(spark, folder), 0)).write.parquet(f"{out}/pages")
+    pages = spark.read.parquet(f"{out}/pages")
+    write_stacks(pages.withColumn("kind", F.lit("dist")), f"{out}/files")
+    return pages
+
+
+def balanced_patches(spark: SparkSession, folder: str, shape=TRAINING_SHAPE, n: int = 6250, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``n`` random foreground and ``n`` random background patches, or all of a label that has fewer."""
+    layers = _layers(spark, folder).checkpoint()
+    picked = vol.sample_per_label(vol.centres(layers, shape), n, seed).checkpoint()
+    return vol.extract(layers, picked, shape, max_requests=2 * n)
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------------------------
 
 STACK_VALIDATION_SQL = """
