@@ -7,9 +7,8 @@ included) stay part of the token.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,40 +56,14 @@ def distinct_estimate(tokens_df: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def frequent_summaries(tokens_df: DataFrame, counters: int) -> DataFrame:
-    """Misra-Gries summaries of each partition, with each partition's token total.
+def frequent_words(tokens_df: DataFrame, support: float = 0.001) -> DataFrame:
+    """Words that make up at least ``support`` of all tokens, with their approximate count, found in one pass.
 
-    Every task keeps at most ``counters`` candidate words, so memory is bounded however large
-    or skewed its input is. An estimate undercounts a word by at most n/(counters+1), n being
-    the tokens the task saw; the row with a NULL word carries n. Summaries are mergeable:
-    adding them up per word keeps the total error below T/(counters+1).
+    Spark's frequent-items sketch follows 20 words for each one that can be that frequent, in bounded memory, and
+    errs by less than a quarter of ``support``. Words above three quarters of it are reported: all that reach
+    ``support`` are among them, and none below half of it.
     """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            summary = summary.add(batch["word"].value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"word": summary.index.astype(object), "count": summary.to_numpy("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "count": [total]})], ignore_index=True)
-
-    return tokens_df.select("word").mapInPandas(summarise, "word string, count bigint")
-
-
-def frequent_words(
-    summaries: DataFrame, total: int, support: float = 0.001, counters: int = 4000
-) -> DataFrame:
-    """Words whose merged estimate shows a share of at least ``support`` of ``total``.
-
-    Estimates undercount by at most total/(counters+1), so every word truly above ``support``
-    is kept when the cut is lowered by that bound, and nothing far below it passes.
-    """
-    slack = total / (counters + 1)
-    merged = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("count").alias("approx_count"))
-    return merged.where(F.col("approx_count") >= F.lit(support * total - slack)).select(
-        "word", F.col("approx_count").cast("bigint").alias("approx_count")
-    )
+    most = math.ceil(1 / support)
+    found = tokens_df.agg(F.expr(f"approx_top_k(word, {2 * most}, {20 * most})").alias("top"), F.count("*").alias("total"))
+    listed = found.select(F.explode("top").alias("t"), "total").select(F.col("t.item").alias("word"), F.col("t.count").alias("approx_count"), "total")
+    return listed.where(F.col("approx_count") >= 0.75 * support * F.col("total")).select("word", "approx_count")

@@ -43,17 +43,9 @@ def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.distinct_estimate(_tokens(spark, folder))
 
 
-def approx_top_words(
-    spark: SparkSession, folder: str, support: float = 0.001, counters: int = 4000
-) -> DataFrame:
-    """Tokens above ``support`` of all tokens, found in one bounded-memory pass.
-
-    The text is read once: the per-partition summaries are checkpointed, their token totals
-    give T, and the merged summaries are cut at the support threshold.
-    """
-    summaries = words.frequent_summaries(_tokens(spark, folder), counters).checkpoint()
-    total = summaries.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
-    return words.frequent_words(summaries, int(total), support, counters)
+def approx_top_words(spark: SparkSession, folder: str, support: float = 0.001) -> DataFrame:
+    """Tokens that make up at least ``support`` of all tokens, found in one pass with bounded memory."""
+    return words.frequent_words(_tokens(spark, folder), support)
 
 
 def run_word_count(spark: SparkSession, inputs: list[str], output: str) -> None:

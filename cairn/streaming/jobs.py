@@ -11,25 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import climate, linkgraph, words
-from cairn.session import state_folder
+from cairn.session import state_folder, table_path
 from cairn.sources.weather import temperature_readings
-from cairn.streaming.keyed import compact, latest, run_to_table
+from cairn.streaming.keyed import compact, latest, run_to_table, start_table
 
 WEATHER_SCHEMA = "file_name string, line_no bigint, line string, loaded_at timestamp"
 CORPUS_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def stream_table(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1, glob: str | None = None
-) -> DataFrame:
-    """Parquet files arriving in ``folder`` as an unbounded stream, ``files_per_batch`` at a time.
-
-    ``glob`` restricts the stream to matching file names, e.g. one table of a shared folder.
-    """
+def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+    """The parquet files at ``path``, one file or a folder of them, as an unbounded stream, ``files_per_batch`` at a time."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+    return reader.option("recursiveFileLookup", "true").parquet(path)  # without it a single file is refused
 
 
 def station_totals_stream(lines: DataFrame, *keys: str) -> DataFrame:
@@ -52,13 +45,13 @@ def maintain_station_means(lines: DataFrame, folder: str, keys: tuple[str, ...]
 
 def streaming_station_means(spark: SparkSession, folder: str) -> DataFrame:
     """Station means kept current while weather lines arrive."""
-    lines = stream_table(spark, folder, WEATHER_SCHEMA, glob="weather_lines.parquet")
+    lines = stream_table(spark, table_path(folder, "weather_lines"), WEATHER_SCHEMA)
     return maintain_station_means(lines, state_folder(spark, "streaming_station_means"))
 
 
 def streaming_yearly_means(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly station means kept current; late lines still update their own year."""
-    lines = stream_table(spark, folder, WEATHER_SCHEMA, glob="weather_lines.parquet")
+    lines = stream_table(spark, table_path(folder, "weather_lines"), WEATHER_SCHEMA)
     means = maintain_station_means(lines, state_folder(spark, "streaming_yearly_means"), ("station", "year"))
     return means.select("station", F.col("year").cast("int").alias("year"), "mean_tmin", "mean_tmax")
 
@@ -72,7 +65,7 @@ def maintain_word_count(lines: DataFrame, folder: str) -> DataFrame:
 
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts kept current while text lines arrive."""
-    lines = stream_table(spark, folder, CORPUS_SCHEMA, glob="corpus_lines.parquet")
+    lines = stream_table(spark, table_path(folder, "corpus_lines"), CORPUS_SCHEMA)
     return maintain_word_count(lines, state_folder(spark, "streaming_word_count"))
 
 
@@ -98,6 +91,7 @@ def maintain_link_graph(lines: DataFrame, folder: str) -> DataFrame:
         finally:
             classified.unpersist()
 
+    start_table(lines.sparkSession, f"{folder}/records", "page string, targets array<string>")
     query = (
         lines.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{folder}/checkpoint")
@@ -113,5 +107,5 @@ def maintain_link_graph(lines: DataFrame, folder: str) -> DataFrame:
 
 def streaming_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Adjacency lists kept current while dump lines arrive."""
-    lines = stream_table(spark, folder, DUMP_SCHEMA, glob="wiki_dump.parquet")
+    lines = stream_table(spark, table_path(folder, "wiki_dump"), DUMP_SCHEMA)
     return maintain_link_graph(lines, state_folder(spark, "streaming_link_graph"))

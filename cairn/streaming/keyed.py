@@ -15,6 +15,11 @@ def _batch_writer(folder: str):
     return write
 
 
+def start_table(spark: SparkSession, folder: str, schema) -> None:
+    """Give a table of batches its columns, so that it can be read before anything has arrived."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/batch_id=-1")
+
+
 def run_to_table(aggregated: DataFrame, folder: str, available_now: bool = True):
     """Start ``aggregated`` (a streaming aggregate) in update mode.
 
@@ -22,6 +27,7 @@ def run_to_table(aggregated: DataFrame, folder: str, available_now: bool = True)
     and state go to ``folder/checkpoint``. With ``available_now`` the query consumes what has
     arrived and stops; otherwise it keeps running and the caller owns the returned query.
     """
+    start_table(aggregated.sparkSession, f"{folder}/updates", aggregated.schema)
     writer = (
         aggregated.writeStream.outputMode("update")
         .foreachBatch(_batch_writer(folder))

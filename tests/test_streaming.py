@@ -75,3 +75,20 @@ def test_snapshot_then_new_batches(spark, scratch):
     spark.createDataFrame([("b", 5)], "k string, v bigint").write.parquet(f"{folder}/updates/batch_id=2")
     got = {r.k: r.v for r in latest(spark, folder, ["k"], ["v"]).collect()}
     assert got == {"a": 3, "b": 5}
+
+
+def test_tables_stored_as_folders_and_empty_tables(spark, sf0001, scratch):
+    from cairn.plans import links
+
+    jobs_of = {
+        "corpus_lines": [(jobs.streaming_word_count, words.word_count)],
+        "weather_lines": [(jobs.streaming_station_means, climate.station_means), (jobs.streaming_yearly_means, climate.station_yearly_means)],
+        "wiki_dump": [(jobs.streaming_link_graph, links.adjacency)],
+    }
+    for table, pairs in jobs_of.items():
+        whole = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        whole.repartition(3).write.parquet(f"{scratch}/parts/{table}.parquet")
+        whole.limit(0).write.parquet(f"{scratch}/none/{table}.parquet")
+        for stream, batch in pairs:
+            assert rows(stream(spark, f"{scratch}/parts")) == rows(batch(spark, sf0001))
+            assert stream(spark, f"{scratch}/none").collect() == []

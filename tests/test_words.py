@@ -60,18 +60,19 @@ def test_approx_top_words_bounds(spark, sf001):
         assert abs(est - counts[word]) <= 0.0005 * total
 
 
-def test_approx_top_words_small_counters(spark, sf001):
-    # few counters force many Misra-Gries reductions; the bounds must still hold
+def test_frequent_words_of_skewed_tokens(spark):
+    """Many different rare words around a few frequent ones, in several partitions."""
     from cairn.operators import words
 
-    tokens = words.tokens(spark.read.parquet(f"{sf001}/corpus_lines.parquet").repartition(5))
-    summaries = words.frequent_summaries(tokens, 50).cache()
-    total = summaries.where("word is null").agg(F.sum("count")).first()[0]
-    got = {r.word: r.approx_count for r in words.frequent_words(summaries, total, 0.02, 50).collect()}
-    counts = {r.word: r["count"] for r in words.word_count(tokens).collect()}
-    for word, n in counts.items():
-        if n >= 0.02 * total:
-            assert word in got and counts[word] - total / 51 <= got[word] <= counts[word]
+    rare = spark.range(0, 60_000, 1, 4).select(F.concat(F.lit("w"), F.col("id").cast("string")).alias("word"))
+    often = spark.range(0, 40_000, 1, 4).select(F.concat(F.lit("top"), F.expr("CAST(log2(id + 1) AS int)").cast("string")).alias("word"))
+    tokens = rare.union(often)
+    true = {r.word: r["count"] for r in tokens.groupBy("word").count().where("count > 1").collect()}
+    got = {r.word: r.approx_count for r in words.frequent_words(tokens, 0.02).collect()}
+    assert {w for w, n in true.items() if n >= 2000} <= got.keys()
+    assert all(true.get(w, 1) >= 1000 and abs(n - true[w]) <= 1000 for w, n in got.items())
+    assert words.frequent_words(tokens.limit(0)).collect() == []
+
 
 
 def test_run_word_count(spark, scratch):
