@@ -7,10 +7,12 @@ one row per key (station, station-year or word), not per input row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import climate, linkgraph, words
+from cairn.operators import climate, linkgraph, rank_updates, words
 from cairn.session import state_folder, table_path
 from cairn.sources.weather import temperature_readings
 from cairn.streaming.keyed import compact, latest, run_to_table, start_table
@@ -72,25 +74,20 @@ def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
 DUMP_SCHEMA = "file_name string, line string"
 
 
-def maintain_link_graph(lines: DataFrame, folder: str) -> DataFrame:
-    """Consume dump ``lines`` into ``folder`` and return the current adjacency lists.
-
-    Each micro-batch parses its lines once and writes the kept records to
-    ``folder/records/batch_id=N`` and the discarded lines with their reason to
-    ``folder/quarantine/batch_id=N``; a retried batch overwrites its own folders, so nothing
-    is lost or repeated. The adjacency lists merge the records of a page across batches.
-    """
+def _save_records(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Parse a batch of dump lines once; save its records, and the discarded lines with their reason."""
+    classified = linkgraph.classify(batch.select("file_name", "line")).persist()
+    try:
+        kept = linkgraph.with_targets(classified.where(F.col("reason").isNull()))
+        kept.write.mode("overwrite").parquet(f"{folder}/records/batch_id={batch_id}")
+        bad = linkgraph.quarantine(classified)
+        bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
+    finally:
+        classified.unpersist()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        classified = linkgraph.classify(batch.select("file_name", "line")).persist()
-        try:
-            kept = linkgraph.with_targets(classified.where(F.col("reason").isNull()))
-            kept.write.mode("overwrite").parquet(f"{folder}/records/batch_id={batch_id}")
-            bad = linkgraph.quarantine(classified)
-            bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
-        finally:
-            classified.unpersist()
 
+def _consume(lines: DataFrame, folder: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Hand all lines that have arrived to ``write``, batch by batch, from the saved progress on."""
     start_table(lines.sparkSession, f"{folder}/records", "page string, targets array<string>")
     query = (
         lines.writeStream.foreachBatch(write)
@@ -101,8 +98,51 @@ def maintain_link_graph(lines: DataFrame, folder: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    records = lines.sparkSession.read.parquet(f"{folder}/records").select("page", "targets")
-    return linkgraph.adjacency(records)
+
+
+def maintain_link_graph(lines: DataFrame, folder: str) -> DataFrame:
+    """Consume dump ``lines`` into ``folder`` and return the current adjacency lists.
+
+    Each micro-batch writes the kept records to ``folder/records/batch_id=N`` and the discarded lines to
+    ``folder/quarantine/batch_id=N``; a retried batch overwrites its own folders, so nothing is lost or repeated. The
+    adjacency lists merge the records of a page across batches.
+    """
+    _consume(lines, folder, lambda batch, batch_id: _save_records(batch, batch_id, folder))
+    return linkgraph.adjacency(lines.sparkSession.read.parquet(f"{folder}/records").select("page", "targets"))
+
+
+def maintain_ranks(lines: DataFrame, folder: str, alpha: float = 0.15) -> DataFrame:
+    """Consume dump ``lines`` into ``folder`` and return the current page ranks, ``(id, rank)``.
+
+    After each micro-batch the ranks settle again, from those of the batch before; only pages whose rank still changes
+    take part. Like its records, a batch's values lie in a folder of its own, ``folder/values/batch_id=N``.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _save_records(batch, batch_id, folder)
+        spark = batch.sparkSession
+        records = spark.read.parquet(f"{folder}/records").where(F.col("batch_id") <= batch_id).select("page", "targets")
+        values = rank_updates.settle(linkgraph.vertices(records), linkgraph.edges(records), _values(spark, folder, batch_id), alpha)
+        values.write.mode("overwrite").parquet(f"{folder}/values/batch_id={batch_id}")
+
+    start_table(lines.sparkSession, f"{folder}/values", "id string, value double")
+    _consume(lines, folder, write)
+    return rank_updates.ranks(_values(lines.sparkSession, folder))
+
+
+def _values(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The values of the last batch, or of the last one before ``before``."""
+    values = spark.read.parquet(f"{folder}/values")
+    if before is not None:
+        values = values.where(F.col("batch_id") < before)
+    newest = values.agg(F.max("batch_id")).first()[0]
+    return values.where(F.col("batch_id") == F.lit(newest)).select("id", "value")
+
+
+def streaming_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Page ranks kept current while dump lines arrive."""
+    lines = stream_table(spark, table_path(folder, "wiki_dump"), DUMP_SCHEMA)
+    return maintain_ranks(lines, state_folder(spark, "streaming_ranks"))
 
 
 def streaming_link_graph(spark: SparkSession, folder: str) -> DataFrame:
