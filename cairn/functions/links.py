@@ -73,6 +73,53 @@ def scope_hrefs(xml: Column, scope_tag: str = "div", scope_id: str = "bodyConten
     return _make_scope_hrefs_udf(scope_tag, scope_id, link_tag)(xml)
 
 
+def scope_text(xml: Column, scope_tag: str = "div", scope_id: str = "bodyContent") -> Column:
+    """The character data inside ``<scope_tag id=scope_id>``; a line break stands for every tag and comment.
+
+    The scope is that of ``scope_hrefs``. NULL when ``xml`` is not well-formed.
+    """
+
+    @pandas_udf("string")
+    def texts(documents):
+        from xml.parsers import expat
+
+        def text_of(document):
+            if document is None:
+                return None
+            parts, depth, scope = [], 0, None
+
+            def read(data):
+                if scope is not None:
+                    parts.append(data)
+
+            def start(name, attrs):
+                nonlocal depth, scope
+                depth += 1
+                if scope is None and name.lower() == scope_tag.lower() and attrs.get("id", "").lower() == scope_id.lower():
+                    scope = depth
+                read("\n")
+
+            def end(name):
+                nonlocal depth, scope
+                read("\n")
+                if scope == depth:
+                    scope = None
+                depth -= 1
+
+            parser = expat.ParserCreate(encoding="UTF-8")
+            parser.StartElementHandler, parser.EndElementHandler = start, end
+            parser.CharacterDataHandler, parser.CommentHandler = read, lambda _: read("\n")
+            try:
+                parser.Parse(document, True)
+            except expat.ExpatError:
+                return None
+            return "".join(parts)
+
+        return documents.map(text_of)
+
+    return texts.asNondeterministic()(xml)
+
+
 def href_target(href: Column, pattern: str = LINK_PATTERN) -> Column:
     """Page name an href links to, or NULL.
 
