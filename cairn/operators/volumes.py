@@ -191,24 +191,9 @@ def _band_height(width: Column, values_per_patch: int, limit: int) -> Column:
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def extract(
-    layers: DataFrame,
-    centre_rows: DataFrame,
-    shape=(3, 3, 3),
-    limit: int = MAX_VALUES_PER_GROUP,
-    max_requests: int | None = None,
-) -> DataFrame:
-    """Cut the brightness neighbourhood of every centre (``stack_id, x, y, z, label, width``).
-
-    Each brightness layer is sent to the centre layers within Z//2 of it and, within those,
-    to bands of B centre rows, sliced to the rows the band needs; each (stack, centre layer,
-    band) group then holds at most Z slices and ``limit`` output values, however large the
-    stacks are. The cut runs in NumPy on the co-grouped slices and centre requests.
-
-    ``max_requests`` is a proven bound on the number of centres (a sample's cap). Then the
-    slices are first semi-joined with the requested group keys, broadcast since there are at
-    most that many, so only slices some centre needs are shuffled.
-    """
+def _slices(layers: DataFrame, shape, limit: int) -> DataFrame:
+    """Each brightness layer once for every centre layer ``zc`` and band of centre rows that needs it, cut to the rows
+    of the band's neighbourhoods. The centre layer itself comes with the same rows of its distances."""
     X, Y, Z = check_shape(shape)
     n = X * Y * Z
     band = _band_height(F.col("width"), n, limit)
@@ -221,23 +206,99 @@ def extract(
         F.floor(first_band) <= F.floor(last_band),
         F.sequence(F.floor(first_band).cast("int"), F.floor(last_band).cast("int")),
     ).otherwise(F.array().cast("array<int>"))
-    replicas = (
-        layers.select("stack_id", "z", "width", "height", "depth", "image")
+    first, size = F.col("r0") * F.col("width") + 1, (F.col("r1") - F.col("r0") + 1) * F.col("width")
+    return (
+        layers.select("stack_id", "z", "width", "height", "depth", "image", "dist")
         .withColumn("B", band)
         .withColumn("zc", F.explode(centre_layers))
         .withColumn("band", F.explode(bands))
         .withColumn("r0", F.greatest(F.lit(0), F.col("band") * F.col("B") - Y // 2))
         .withColumn("r1", F.least(F.col("height") - 1, F.col("band") * F.col("B") + F.col("B") - 1 + Y // 2))
         .select(
-            "stack_id", "zc", "band", "z", "width", "r0",
+            "stack_id", "zc", "band", "B", "z", "width", "height", "r0",
             (F.col("r1") - F.col("r0") + 1).alias("rows"),
-            F.substring("image", F.col("r0") * F.col("width") + 1, (F.col("r1") - F.col("r0") + 1) * F.col("width")).alias("slice"),
+            F.substring("image", first, size).alias("slice"),
+            F.when(F.col("z") == F.col("zc"), F.substring("dist", first, size)).alias("dist"),
         )
     )
+
+
+def _patch_cutter(shape):
+    """Cut neighbourhoods out of the slices of one group, built in a closure so that executors receive it by value."""
+    X, Y, Z = check_shape(shape)
+
+    def patches(np, group, zc, xs, ys):
+        """Flat neighbourhoods around the centres at ``xs`` and at the rows ``ys`` of the slices."""
+        w, rows = int(group["width"].iloc[0]), int(group["rows"].iloc[0])
+        vol = np.zeros((Z, rows, w), dtype=np.uint8)
+        for zl, piece in zip(group["z"], group["slice"]):
+            vol[int(zl) - zc + Z // 2] = np.frombuffer(piece, dtype=np.uint8, count=rows * w).reshape(rows, w)
+        ix = xs[:, None] - X // 2 + np.arange(X)
+        iy = ys[:, None] - Y // 2 + np.arange(Y)
+        found = vol[np.arange(Z)[None, None, None, :], iy[:, None, :, None], ix[:, :, None, None]]
+        return found.reshape(len(xs), X * Y * Z).astype(np.int16)
+
+    return patches
+
+
+def extract_all(layers: DataFrame, shape=(3, 3, 3), limit: int = MAX_VALUES_PER_GROUP, signed_bytes: bool = False) -> DataFrame:
+    """The neighbourhood of every centre there is, as ``extract`` gives it for the rows of ``centres``.
+
+    The centres are found by the tasks that cut, so no row per voxel is shuffled, only slices of layers.
+    """
+    X, Y, Z = check_shape(shape)
+    label_of, patches = _numpy_labels, _patch_cutter(shape)
+
+    def cut(group):
+        import numpy as np
+        import pandas as pd
+
+        zc, band, step = (int(group[c].iloc[0]) for c in ("zc", "band", "B"))
+        w, r0, rows, height = (int(group[c].iloc[0]) for c in ("width", "r0", "rows", "height"))
+        dist = group.loc[group["z"] == zc, "dist"].iloc[0]
+        labels = label_of(np, np.frombuffer(dist, dtype=np.uint8, count=rows * w).reshape(rows, w), signed_bytes)
+        low, high = max(band * step, Y // 2) - r0, min((band + 1) * step, height - Y // 2) - r0
+        inside = np.zeros((rows, w), dtype=bool)
+        inside[max(low, 0) : max(high, 0), X // 2 : max(w - X // 2, 0)] = True
+        ys, xs = np.nonzero(inside & (labels != UNKNOWN))
+        return pd.DataFrame({
+            "stack_id": np.full(len(xs), group["stack_id"].iloc[0], dtype=np.int64),
+            "x": xs.astype(np.int32),
+            "y": (ys + r0).astype(np.int32),
+            "z": np.full(len(xs), zc, dtype=np.int32),
+            "label": labels[ys, xs].astype(np.int32),
+            "neighbours": list(patches(np, group, zc, xs, ys)),
+        })
+
+    return _slices(layers, shape, limit).groupBy("stack_id", "zc", "band").applyInPandas(cut, PATCH_SCHEMA)
+
+
+def extract(
+    layers: DataFrame,
+    centre_rows: DataFrame,
+    shape=(3, 3, 3),
+    limit: int = MAX_VALUES_PER_GROUP,
+    max_requests: int | None = None,
+) -> DataFrame:
+    """Cut the brightness neighbourhood of every centre (``stack_id, x, y, z, label, width``).
+
+    Each brightness layer is sent to the centre layers within Z//2 of it and, within those,
+    to bands of B centre rows, sliced to the rows the band needs; each (stack, centre layer,
+    band) group then holds at most Z slices and ``limit`` output values, however large the
+    stacks are. The cut runs in NumPy on the co-grouped slices and centre requests.
+
+    ``max_requests`` is a proven bound on the number of centres (a sample's cap). Then the
+    slices are first semi-joined with the requested group keys, broadcast since there are at
+    most that many, so only slices some centre needs are shuffled.
+    """
+    X, Y, Z = check_shape(shape)
+    band = _band_height(F.col("width"), X * Y * Z, limit)
+    replicas = _slices(layers, shape, limit).drop("dist")
     requests = centre_rows.select(
         "stack_id", F.col("z").alias("zc"),
         (F.col("y") / band).cast("int").alias("band"), "x", "y", "label",
     )
+    patches = _patch_cutter(shape)
 
     def cut(left, right):
         import numpy as np
@@ -250,21 +311,12 @@ def extract(
                 "label": pd.Series([], dtype="int32"), "neighbours": pd.Series([], dtype=object),
             })
         zc = int(right["zc"].iloc[0])
-        w, r0, rows = int(left["width"].iloc[0]), int(left["r0"].iloc[0]), int(left["rows"].iloc[0])
-        vol = np.zeros((Z, rows, w), dtype=np.uint8)
-        for zl, piece in zip(left["z"], left["slice"]):
-            vol[int(zl) - zc + Z // 2] = np.frombuffer(piece, dtype=np.uint8, count=rows * w).reshape(rows, w)
-        xs = right["x"].to_numpy(np.int64)
-        ys = right["y"].to_numpy(np.int64) - r0
-        ix = xs[:, None] - X // 2 + np.arange(X)
-        iy = ys[:, None] - Y // 2 + np.arange(Y)
-        patches = vol[np.arange(Z)[None, None, None, :], iy[:, None, :, None], ix[:, :, None, None]]
-        flat = patches.reshape(len(xs), n).astype(np.int16)
+        flat = patches(np, left, zc, right["x"].to_numpy(np.int64), right["y"].to_numpy(np.int64) - int(left["r0"].iloc[0]))
         return pd.DataFrame({
             "stack_id": right["stack_id"].to_numpy(np.int64),
             "x": right["x"].to_numpy(np.int32),
             "y": right["y"].to_numpy(np.int32),
-            "z": np.full(len(xs), zc, dtype=np.int32),
+            "z": np.full(len(right), zc, dtype=np.int32),
             "label": right["label"].to_numpy(np.int32),
             "neighbours": list(flat),
         })

@@ -55,8 +55,7 @@ def patch_centres(spark: SparkSession, folder: str, shape=(3, 3, 3)) -> DataFram
 
 def extract_patches(spark: SparkSession, folder: str, shape=(3, 3, 3)) -> DataFrame:
     """The brightness neighbourhood of every patch centre, labelled by its distance class."""
-    layers = _layers(spark, folder).checkpoint()
-    return vol.extract(layers, vol.centres(layers, shape), shape)
+    return vol.extract_all(_layers(spark, folder), shape)
 
 
 def augment_patches(spark: SparkSession, folder: str, shape=(3, 3, 3)) -> DataFrame:
@@ -174,7 +173,7 @@ def patch_classifier(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
     # score with the saved model: it carries no training summary, which would tie the model
     # (and every task that uses it) to the driver's session
     model = LogisticRegressionModel.load(path)
-    patches = vol.extract(layers, vol.centres(layers, shape), shape).withColumn(
+    patches = vol.extract_all(layers, shape).withColumn(
         "features", array_to_vector(F.col("neighbours").cast("array<double>"))
     )
     scored = model.transform(patches)
