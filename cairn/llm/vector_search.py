@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.llm.vectors import dimensions, lists, matrix, unit
@@ -82,24 +82,30 @@ def _rank(tables: int, axes: int, k: int):
 
 def _search(index: DataFrame, asked: DataFrame, tables: int, axes: int, k: int) -> DataFrame:
     places = index.withColumn("asks", F.lit(False)).select("*", F.posexplode("buckets").alias("number", "bucket"))
-    blocks = F.broadcast(  # at most tables x axes rows
-        places.groupBy("number", "bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    )
-    held = places.join(blocks, ["number", "bucket"]).withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    )
     probes = F.size("buckets") / tables
-    wanted = (
+    asks = (
         asked.withColumn("asks", F.lit(True))
         .select("*", F.posexplode("buckets").alias("place", "bucket"))
         .withColumn("number", F.floor(F.col("place") / probes).cast("int"))
-        .join(blocks, ["number", "bucket"])
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    columns = ["id", "vector", "buckets", "asks", "number", "bucket", "block"]
+
+    def split(side: DataFrame, name: str) -> DataFrame:  # at most tables x axes rows
+        return F.broadcast(side.groupBy("number", "bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name)))
+
+    def own(parts: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+    # each block of vectors meets each part of the queries of its bucket once
+    blocks, parts = split(places, "blocks"), split(asks, "parts")
+    held = places.join(blocks, ["number", "bucket"]).join(parts, ["number", "bucket"]).withColumn("block", own("blocks")).withColumn("part", every("parts"))
+    wanted = asks.join(blocks, ["number", "bucket"]).join(parts, ["number", "bucket"]).withColumn("part", own("parts")).withColumn("block", every("blocks"))
+    columns = ["id", "vector", "buckets", "asks", "number", "bucket", "block", "part"]
     found = (
         held.select(columns).union(wanted.select(columns))
-        .groupBy("number", "bucket", "block")
+        .groupBy("number", "bucket", "block", "part")
         .applyInArrow(_rank(tables, axes, k), "query_id long, vec_id long, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -124,7 +130,7 @@ def nearest(
     pseudo-random rotation. A query looks into its ``probes`` nearest axes of each table and ranks all
     it finds there exactly. A query that finds fewer than ``k`` looks into all buckets of a table.
     Hashing sees directions only, so the vectors should have similar lengths. Large buckets are split
-    into blocks of bounded size.
+    into blocks of bounded size, their vectors as well as the queries that look into them.
 
     Vectors that are null, zero, of another length than most or hold null or non-finite components take no part.
     Of rows that repeat an id, the greatest vector counts. Rows with a null id are left out.

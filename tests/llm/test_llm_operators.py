@@ -286,3 +286,15 @@ def test_documents_with_repeated_or_missing_ids_are_kept_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.different_documents(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, b), (1, a), (3, "not the same at all"), (3, "other words")]
+
+
+def test_search_in_split_buckets(spark, monkeypatch):
+    """Blocks of eight rows split both the vectors and the queries of nearly every bucket; the answers must not change."""
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(3, 8))
+    rows = [(i, (centres[i % 3] + 0.2 * rng.normal(size=8)).tolist()) for i in range(300)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = vector_search.nearest(frame, "vec_id % 2 = 0", k=5).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(vector_search, "BLOCK", 8)
+    assert vector_search.nearest(frame, "vec_id % 2 = 0", k=5).orderBy("query_id", "rank").collect() == whole
+    assert len(whole) == 150 * 5
