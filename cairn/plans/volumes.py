@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import shapes
+from cairn.operators import segments, shapes
 from cairn.operators import volumes as vol
 from cairn.session import read_table, state_folder
 from cairn.sources import stacks
@@ -246,6 +246,19 @@ def balanced_patches(spark: SparkSession, folder: str, shape=TRAINING_SHAPE, n:
     return vol.extract(layers, picked, shape, max_requests=2 * n)
 
 
+def segment_stacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreground masks of all newly delivered image files, learned from the labelled stacks.
+
+    Only the brightness of the new stacks is used. The model is saved under the job's state folder, and so is the list
+    of rejected files with the reason.
+    """
+    path = f"{state_folder(spark, 'segment_stacks')}/model"
+    segments.learn(_layers(spark, folder)).write.parquet(path)
+    images = _decoded(spark, folder, "segment_stacks").where("kind = 'image'")
+    mask = segments.marked(spark.read.parquet(path), "pixels", "width", "height")
+    return images.select("stack_id", "page", "width", "height", mask.alias("mask"))
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------------------------
 
 STACK_VALIDATION_SQL = """
