@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.functions.links import escape_ampersands, href_target, scope_hrefs
+from cairn.session import state_folder
 from cairn.sources.dump import is_article
 
 EMPTY_NAMES = "array<string>"
@@ -96,17 +97,19 @@ def clicks_to(links: DataFrame, goal: str) -> DataFrame:
     A breadth-first search against the links: each round finds the pages one click further away, saves
     them and goes on from these alone, until there are none.
     """
+    spark = links.sparkSession
     links = links.select("src", "dst").distinct().checkpoint()
-    reached = links.sparkSession.createDataFrame([(goal, 0)], "id string, clicks int")
-    newest, clicks = reached, 0
-    while not newest.isEmpty():
+    state = state_folder(spark, "clicks")
+    pages = spark.read.schema("id string, clicks int")
+    found, clicks = spark.createDataFrame([(goal,)], "id string"), 0
+    while True:
+        found.write.parquet(f"{state}/clicks={clicks}")
+        newest, reached = pages.parquet(f"{state}/clicks={clicks}"), pages.parquet(state)
+        if newest.isEmpty():
+            return reached
         clicks += 1
-        newest = (
+        found = (
             links.join(newest.select(F.col("id").alias("dst")), "dst", "left_semi")
             .select(F.col("src").alias("id")).distinct()
             .join(reached, "id", "left_anti")
-            .withColumn("clicks", F.lit(clicks))
-            .checkpoint()
         )
-        reached = reached.union(newest).checkpoint()
-    return reached
