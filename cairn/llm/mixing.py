@@ -88,7 +88,8 @@ def mixing_order(
     until a source runs out; then the others go on in their proportions. No row is dropped or repeated.
     Within a source the rows stand in an order given by a hash of their ids.
 
-    One task plans the order of all blocks, in memory that grows with the number of sources only. Rows are
+    One task plans the order of all blocks, some 100,000 a second, in memory that grows with the number of
+    sources only; take larger blocks for larger tables. Rows are
     numbered in a range-partitioned sort, so a source of any size spreads over all partitions. Null sources are
     a source of their own; rows may repeat ids. Each source of ``docs`` needs a weight. Other columns are not read.
     """

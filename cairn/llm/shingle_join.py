@@ -118,17 +118,16 @@ def _verify(size: int, similarity: float):
         table = table.sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()
         ids, first = np.unique(table["id"].to_numpy(), return_index=True)
         table = table.take(pa.array(first)).combine_chunks()
-        copies, part = table["copies"].to_numpy(), table["part"].to_numpy()
+        copies, side = table["copies"].to_numpy(), table["side"].to_numpy()
         buf, off = utf8(table["text"].chunk(0))
         value, at = distinct(*shingles(buf, off, size, RollingHash()))
         n = np.diff(at)
-        tile_a, tile_b = table["tile_a"][0].as_py(), table["tile_b"][0].as_py()
-        left, right = np.flatnonzero(part == tile_a), np.flatnonzero(part == tile_b)
+        left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
         common = overlaps(value, at, left, right).astype(np.float64)
         linked = common >= similarity * (n[left][:, None] + n[right][None, :] - common) - 1e-9
         linked &= (common > 0) & (ids[left][:, None] != ids[right][None, :])
         sides = [(ids[left], linked @ copies[right])]
-        if tile_a != tile_b:
+        if side.any():
             sides.append((ids[right], linked.T @ copies[left]))
         a, b = spanning_links(ids[left], ids[right], linked)
         return pa.table(
@@ -142,6 +141,43 @@ def _verify(size: int, similarity: float):
     return tile
 
 
+def _tiles(leaves: DataFrame) -> DataFrame:
+    """Which texts to compare in which tasks, from the band prefixes of each text.
+
+    A text joins the cluster of the smallest id it meets, or that this one meets. So texts that are all alike
+    form one cluster, and a chain of texts falls into many small ones. Clusters are cut into blocks, and two
+    blocks are compared in one task if their clusters are the same or have a prefix in common. Each pair of
+    texts that met is compared once. ``side`` is -1 or 1 for the texts of the two blocks ``one`` and ``two``,
+    and 0 for a block that is compared with itself.
+    """
+    least = leaves.groupBy("prefix").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    shared = leaves.join(least.drop("most"), "prefix").checkpoint()
+    nearest = shared.groupBy("id").agg(F.min("least").alias("near")).checkpoint()
+    further = nearest.select(F.col("id").alias("near"), F.col("near").alias("cluster"))
+    clustered = nearest.join(further, "near").select("id", "cluster").checkpoint()
+    sizes = clustered.groupBy("cluster").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).checkpoint()
+
+    ends = shared.join(clustered, "id").select("prefix", "cluster").distinct().checkpoint()
+    other = ends.withColumnRenamed("cluster", "other")
+    met = ends.join(other, "prefix").where("cluster <> other").select("cluster", "other").distinct()
+    alone = sizes.where("n > 1").select("cluster", F.col("cluster").alias("other"))
+    partners = met.union(alone).join(sizes.select(F.col("cluster").alias("other"), F.col("parts").alias("others")), "other")
+
+    mine, theirs = F.struct("cluster", "part"), F.struct(F.col("other").alias("cluster"), F.col("of_other").alias("part"))
+    return (
+        clustered.join(sizes, "cluster")
+        .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+        .join(partners, "cluster")
+        .withColumn("of_other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+        .select(
+            "id",
+            F.least(mine, theirs).alias("one"),
+            F.greatest(mine, theirs).alias("two"),
+            F.when(mine < theirs, -1).when(mine > theirs, 1).otherwise(0).alias("side"),
+        )
+    )
+
+
 def jaccard_join(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -160,9 +196,9 @@ def jaccard_join(
 
     Texts with the same set count once. Texts that agree in all min-hashes of one of the ``bands`` are
     candidates. A band has ``longest`` min-hashes at most, and fewer until a pair at ``similarity`` is found
-    with probability ``recall``; closer pairs are found more often. All texts that candidates connect are
-    then compared exactly, in blocks of bounded size, so a group of any size spreads over many tasks and no
-    pair is written out.
+    with probability ``recall``; closer pairs are found more often. Candidates are then compared exactly, in
+    blocks of bounded size, so a group of any size spreads over many tasks and no pair is written out. Texts
+    that only a chain of others connects aren't compared.
 
     Null texts and texts without words link with nothing. A text of fewer than ``size`` words is
     one shingle. Rows that repeat an id get the same answer each. Rows with a null id stay, linked
@@ -183,26 +219,8 @@ def jaccard_join(
     ones = members.where("id = copy_of").select("id", "copies")
 
     leaves = signed.join(ones, "id", "left_semi").select("id", F.explode("prefixes").alias("prefix"))
-    met = leaves.groupBy("prefix").agg(F.min("id").alias("b"), F.max("id").alias("top")).where("b < top").checkpoint()
-    candidates = connected_components(
-        leaves.join(met, "prefix").where("id <> b").select(F.col("id").alias("a"), "b")
-    ).withColumnRenamed("component", "candidate")
-
-    sized = candidates.groupBy("candidate").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).checkpoint()
-    placed = (
-        candidates.join(sized, "candidate")
-        .join(ones, "id")
-        .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    )
-    tiles = known.join(placed, "id").select(
-        "id", "text", "copies", "candidate", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    ).select(
-        "id", "text", "copies", "candidate", "part",
-        F.least("part", "other").alias("tile_a"), F.greatest("part", "other").alias("tile_b"),
-    )
-    found = saved(
-        tiles.groupBy("candidate", "tile_a", "tile_b").applyInArrow(_verify(size, similarity), "a long, b long, links long")
-    )
+    tiles = _tiles(leaves).join(ones, "id").join(known, "id")
+    found = saved(tiles.groupBy("one", "two").applyInArrow(_verify(size, similarity), "a long, b long, links long"))
     groups = connected_components(found.where("a <> b").select("a", "b"))
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
     near = saved(groups.join(links, groups.id == links.a, "left").select(F.col("id").alias("copy_of"), "component", "links"))

@@ -28,7 +28,7 @@ def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     rows = keyed.groupBy("__key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("times")).checkpoint()
     groups = shingle_join.jaccard_join(keyed, "__key").select("__key", "class_id").distinct().join(rows, "__key").checkpoint()
     first = groups.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__key"))["__key"].alias("first"))
-    dropped = groups.join(first, "class_id").where("__key <> first").select("__key")
+    dropped = groups.select("__key").join(first, F.col("__key") == F.col("first"), "left_anti")
     kept = keyed.join(dropped, "__key", "left_anti")
     repeated = rows.where("times > 1").select("__key")
     if not repeated.isEmpty():

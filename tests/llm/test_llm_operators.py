@@ -72,6 +72,24 @@ def test_pairs_at_the_least_similarity_are_found(spark):
     assert linked >= 0.99 * len(rows)
 
 
+def test_chained_texts_are_not_all_compared(spark):
+    """Each text shares three quarters of its words with the next one, so candidates chain but nothing links."""
+    rows = [(i * 7919 % 3001, " ".join(f"w{k}" for k in range(25 * i, 25 * i + 100))) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    signed = docs.mapInArrow(shingle_join._signatures(5, 32, 8), "id long, set_a long, set_b long, prefixes array<long>")
+    tiles = shingle_join._tiles(signed.selectExpr("id", "explode(prefixes) AS prefix"))
+    sizes = tiles.groupBy("one", "two").count().toPandas()["count"]
+    assert len(sizes) > 500 and (sizes**2).sum() < 30 * len(rows)
+    assert shingle_join.jaccard_join(docs, "id").where("n_links > 0").isEmpty()
+
+
+def test_large_group_of_near_copies(spark):
+    """One group larger than a block, in which all texts are similar: every link counts, in whatever task it is found."""
+    rows = [(i, " ".join([f"w{k}" for k in range(300)] + [f"x{i}"] * (i > 0))) for i in range(700)]
+    got = shingle_join.jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.n_links, r.class_id) for r in got} == {(699, 0)}
+
+
 @pytest.mark.parametrize("length", [100, 131])
 def test_repeats_equal_brute_force(docs, no_docs, length):
     data = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
