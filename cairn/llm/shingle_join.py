@@ -145,9 +145,9 @@ def _tiles(leaves: DataFrame) -> DataFrame:
     """Which texts to compare in which tasks, from the band prefixes of each text.
 
     A text joins the cluster of the smallest id it meets, or that this one meets. So texts that are all alike
-    form one cluster, and a chain of texts falls into many small ones. Clusters are cut into blocks, and two
-    blocks are compared in one task if their clusters are the same or have a prefix in common. Each pair of
-    texts that met is compared once. ``side`` is -1 or 1 for the texts of the two blocks ``one`` and ``two``,
+    form one cluster, and a chain of texts falls into many small ones. Clusters are cut into blocks. A text is
+    compared with all blocks of its own cluster and of those that it met a text of. Each pair of texts that met
+    is compared once. ``side`` is -1 or 1 for the texts of the two blocks ``one`` and ``two``,
     and 0 for a block that is compared with itself.
     """
     least = leaves.groupBy("prefix").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
@@ -157,17 +157,16 @@ def _tiles(leaves: DataFrame) -> DataFrame:
     clustered = nearest.join(further, "near").select("id", "cluster").checkpoint()
     sizes = clustered.groupBy("cluster").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).checkpoint()
 
-    ends = shared.join(clustered, "id").select("prefix", "cluster").distinct().checkpoint()
-    other = ends.withColumnRenamed("cluster", "other")
-    met = ends.join(other, "prefix").where("cluster <> other").select("cluster", "other").distinct()
-    alone = sizes.where("n > 1").select("cluster", F.col("cluster").alias("other"))
-    partners = met.union(alone).join(sizes.select(F.col("cluster").alias("other"), F.col("parts").alias("others")), "other")
+    placed = shared.join(clustered, "id").select("id", "cluster", "prefix").checkpoint()
+    other = placed.select("prefix", F.col("cluster").alias("other")).distinct()
+    met = placed.join(other, "prefix").where("cluster <> other").select("id", "cluster", "other").distinct()
+    within = clustered.join(sizes.where("n > 1"), "cluster").select("id", "cluster", F.col("cluster").alias("other"))
+    partners = met.union(within).join(sizes.select(F.col("cluster").alias("other"), F.col("parts").alias("others")), "other")
 
     mine, theirs = F.struct("cluster", "part"), F.struct(F.col("other").alias("cluster"), F.col("of_other").alias("part"))
     return (
-        clustered.join(sizes, "cluster")
+        partners.join(sizes, "cluster")
         .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-        .join(partners, "cluster")
         .withColumn("of_other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
         .select(
             "id",
