@@ -21,9 +21,17 @@ WEATHER_SCHEMA = "file_name string, line_no bigint, line string, loaded_at times
 CORPUS_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """The parquet files at ``path``, one file or a folder of them, as an unbounded stream, ``files_per_batch`` at a time."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+# Every batch costs a look at the whole state, so a backlog is read in few large ones.
+BATCH_BYTES = 8 * 1024**3
+
+
+def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The parquet files at ``path``, one file or a folder of them, as an unbounded stream.
+
+    A batch takes all files that have arrived, up to ``BATCH_BYTES``, or ``files_per_batch`` of them if that is given.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     return reader.option("recursiveFileLookup", "true").parquet(path)  # without it a single file is refused
 
 

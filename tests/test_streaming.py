@@ -92,3 +92,12 @@ def test_tables_stored_as_folders_and_empty_tables(spark, sf0001, scratch):
         for stream, batch in pairs:
             assert rows(stream(spark, f"{scratch}/parts")) == rows(batch(spark, sf0001))
             assert stream(spark, f"{scratch}/none").collect() == []
+
+
+def test_a_backlog_of_many_files_is_read_in_one_batch(spark, scratch):
+    lines = spark.createDataFrame([("f", i, f"word{i % 3}") for i in range(30)], jobs.CORPUS_SCHEMA)
+    _land(lines, f"{scratch}/landing", 5)
+    found = jobs.maintain_word_count(jobs.stream_table(spark, f"{scratch}/landing", jobs.CORPUS_SCHEMA), f"{scratch}/state")
+    assert rows(found) == [("word0", 10), ("word1", 10), ("word2", 10)]
+    batches = [name for name in os.listdir(f"{scratch}/state/checkpoint/offsets") if name.isdigit()]
+    assert batches == ["0"]
