@@ -1,18 +1,21 @@
 """Link extraction from page HTML.
 
-Only the XML parse runs in Python (an Arrow-batched pandas UDF over the standard library's
+Only the XML parse runs in Python (an Arrow-batched function over the standard library's
 expat parser); escaping, URL decoding and the link pattern are JVM expressions.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 # A link names a page when its decoded href is a relative path to a .html file whose name has
 # no '~'; group 1 is the page name. \z (not $) so that the whole text must match.
 LINK_PATTERN = r"^\..*/([^~]+)\.html\z"
+# Pages whose text and links are held as Python objects at a time.
+PAGES_AT_ONCE = 100
 
 
 def escape_ampersands(html: Column) -> Column:
@@ -23,8 +26,8 @@ def escape_ampersands(html: Column) -> Column:
 def _make_scope_hrefs_udf(scope_tag: str, scope_id: str, link_tag: str):
     scope_tag, scope_id, link_tag = scope_tag.lower(), scope_id.lower(), link_tag.lower()
 
-    @pandas_udf("array<string>")
-    def scope_hrefs(documents):
+    @arrow_udf("array<string>")
+    def scope_hrefs(documents: pa.Array) -> pa.Array:
         from xml.parsers import expat
 
         def hrefs(text):
@@ -56,7 +59,11 @@ def _make_scope_hrefs_udf(scope_tag: str, scope_id: str, link_tag: str):
                 return None
             return found
 
-        return documents.map(hrefs)
+        found = [
+            pa.array([hrefs(text) for text in documents.slice(i, PAGES_AT_ONCE).to_pylist()], pa.list_(pa.string()))
+            for i in range(0, len(documents), PAGES_AT_ONCE)
+        ]
+        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.string()))
 
     # Spark may copy a deterministic function into filters and parse every page again there
     return scope_hrefs.asNondeterministic()

@@ -66,3 +66,21 @@ def test_pages_are_parsed_once(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/wiki_dump.parquet")
     for df in (links.link_edges(spark, sf001), linkgraph.quarantine(linkgraph.classify(lines))):
         assert _plan(df).count("ArrowEvalPython") == 1
+
+
+def test_links_of_many_pages_need_little_memory(spark):
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from cairn.functions import links
+
+    page = '<html><div id="bodyContent"><a href="../a/B.html">' + "x" * 10_000 + "</a></div></html>"
+    pages = pa.array([page, None, "<html>"] * 1000)
+    read = links._make_scope_hrefs_udf("div", "bodyContent", "a").func
+    tracemalloc.start()
+    found = read(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == [["../a/B.html"], None, None] * 1000
+    assert peak < 2_000_000 < pages.nbytes / 4
