@@ -10,7 +10,7 @@ varies fastest. A centre needs ``X//2 <= x < width - X//2`` and likewise for y a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOREGROUND, BACKGROUND, UNKNOWN = 1, 0, -1
@@ -136,13 +136,15 @@ def centres(
     signed_bytes: bool = False,
     keep_fraction: float | None = None,
     seed: int = 0,
+    only: int | None = None,
 ) -> DataFrame:
     """Voxels with a known label whose whole neighbourhood lies inside the volume.
 
     Columns ``stack_id, x, y, z, label, brightness, width``. Border layers are dropped by a
     Spark filter before any Python runs. With ``keep_fraction`` each centre is kept
     independently with that probability, decided by a hash of seed and position inside the
-    same NumPy pass, so discarded centres never leave the Python worker.
+    same NumPy pass, so discarded centres never leave the Python worker. With ``only`` the
+    same holds for centres of another label.
     """
     X, Y, Z = check_shape(shape)
     label_of = _numpy_labels
@@ -163,7 +165,7 @@ def centres(
                 labels = label_of(np, dist, signed_bytes)
                 mask = np.zeros((h, w), dtype=bool)
                 mask[Y // 2 : h - Y // 2, X // 2 : w - X // 2] = True
-                mask &= labels != UNKNOWN
+                mask &= labels != UNKNOWN if only is None else labels == only
                 ys, xs = np.nonzero(mask)
                 if keep_fraction is not None:
                     zs = np.full(len(xs), row.z, dtype=np.int64)
@@ -458,14 +460,17 @@ def sample_centres(
     return kept.orderBy(uniform(seed, "pick", *keys), *keys).limit(n)
 
 
-def sample_per_label(rows: DataFrame, n: int, seed: int, keys=("stack_id", "x", "y", "z")) -> DataFrame:
-    """``n`` random rows of each label, or all of one that has fewer.
+def sample_per_label(layers: DataFrame, shape, n: int, seed: int) -> DataFrame:
+    """``n`` random patch centres of each label, or all of one that has fewer.
 
-    The order is a seeded hash of the row's key, so it doesn't depend on the partitioning. Each partition passes on its
-    first ``n`` rows per label at most.
+    The order is a seeded hash of the position, so it doesn't depend on the partitioning. Each partition keeps no more
+    than the first ``n`` centres of a label while it reads them, and sorts only those.
     """
-    order = Window.partitionBy("label").orderBy(uniform(seed, "balance", *keys), *keys)
-    return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).drop("place")
+    keys = ("stack_id", "x", "y", "z")
+    background, foreground = (
+        centres(layers, shape, only=value).orderBy(uniform(seed, "balance", *keys), *keys).limit(n) for value in (BACKGROUND, FOREGROUND)
+    )
+    return background.union(foreground)
 
 
 def exemplars(patches: DataFrame, seed: int, keys=("stack_id", "x", "y", "z")) -> DataFrame:

@@ -242,7 +242,7 @@ def distance_stacks(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_patches(spark: SparkSession, folder: str, shape=TRAINING_SHAPE, n: int = 6250, seed: int = DEFAULT_SEED) -> DataFrame:
     """``n`` random foreground and ``n`` random background patches, or all of a label that has fewer."""
     layers = _layers(spark, folder).checkpoint()
-    picked = vol.sample_per_label(vol.centres(layers, shape), n, seed).checkpoint()
+    picked = vol.sample_per_label(layers, shape, n, seed).checkpoint()
     return vol.extract(layers, picked, shape, max_requests=2 * n)
 
 

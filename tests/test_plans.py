@@ -68,6 +68,15 @@ def test_pages_are_parsed_once(spark, sf001):
         assert _plan(df).count("ArrowEvalPython") == 1
 
 
+def test_samples_and_patches_of_large_stacks(spark, sf001):
+    from cairn.operators import volumes as vol
+    from cairn.plans import volumes
+
+    layers = volumes._layers(spark, sf001)
+    sampled = _plan(vol.sample_per_label(layers, (3, 3, 3), 5, 1))
+    assert sampled.count("TakeOrderedAndProject(") == 2 and "place" not in sampled  # nothing sorts all centres
+
+
 def test_links_of_many_pages_need_little_memory(spark):
     import tracemalloc
 
