@@ -75,6 +75,7 @@ def test_samples_and_patches_of_large_stacks(spark, sf001):
     layers = volumes._layers(spark, sf001)
     sampled = _plan(vol.sample_per_label(layers, (3, 3, 3), 5, 1))
     assert sampled.count("TakeOrderedAndProject(") == 2 and "place" not in sampled  # nothing sorts all centres
+    assert "FlatMapGroupsInArrow" in _plan(vol.extract_all(layers))  # no Python object per patch
 
 
 def test_links_of_many_pages_need_little_memory(spark):
