@@ -209,6 +209,18 @@ def test_examples_json(spark, small, scratch):
     assert back.count() == lines.count() == 8 * plans.extract_patches(spark, folder).count()
 
 
+def test_examples_become_lines_in_the_pass_that_augments_them(spark, small):
+    folder, _ = small
+    lines = plans.examples_json(spark, folder)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "array_join" not in plan
+    examples = plans.augment_patches(spark, folder)
+    text = F.to_json(F.struct("label", "neighbours"))
+    wanted = examples.select("transform", text.alias("line"))
+    assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, wanted.collect()))
+    assert sorted(map(tuple, vol.json_lines(examples).collect())) == sorted(map(tuple, wanted.collect()))
+
+
 def test_class_balance(spark, small):
     folder, _ = small
     balance = {(r.transform, r.label): r.examples for r in plans.augmented_class_balance(spark, folder).collect()}
