@@ -39,7 +39,7 @@ def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cover passwords, keys and tokens, and count the characters anew."""
-    detector = secrets.fit_detector(*secrets.labelled_findings(docs))
+    detector = secrets.learned_detector(docs)
     clean = docs.withColumn("text", secrets.redacted(F.col("text"), detector))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

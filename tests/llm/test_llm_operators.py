@@ -228,6 +228,29 @@ def test_a_key_at_the_end_of_a_long_address_is_found(spark):
     assert [r[0] for r in frame.select(secrets.redacted(F.col("text"), model)).collect()] == ["see [secret] now", texts[1]]
 
 
+def test_detector_learns_from_every_window(spark, monkeypatch):
+    rng = random.Random(5)
+
+    def key():  # made up for the test
+        return "".join(rng.choice("0123456789abcdefXYZ") for _ in range(24))
+
+    names = ["page7." + "".join(rng.choice("pP7_") for _ in range(14)) for _ in range(21_000)]
+    texts = [" ".join([*names[i : i + 100], f"password={key()}"]) for i in range(0, len(names), 100)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, texts[0], None, ""]], "text string").repartition(5)
+    windows = {(secret, x.astype(np.uint8).tobytes()) for t in texts for secret, x in secrets.labelled_windows(t)}
+    x = np.array([np.frombuffer(w, np.uint8) for _, w in windows]).astype(np.int64)
+    y = np.array([secret for secret, _ in windows])
+    assert (~y).sum() > 20_000
+
+    with monkeypatch.context() as patch:
+        patch.setattr(secrets, "_fit", lambda total, *_: total(lambda x, y, apart: np.array([len(x), y.sum(), *x.sum(axis=0)])))
+        assert secrets.learned_detector(docs).tolist() == [len(x), y.sum(), *x.sum(axis=0)]
+
+    model = secrets.learned_detector(docs.limit(40))
+    assert ((secrets.probability(model, x) >= model["threshold"]) == y).mean() > 0.95
+    assert secrets.learned_detector(docs.where("text = ''")) is None and secrets.learned_detector(docs.limit(0)) is None
+
+
 def test_threshold_keeps_the_recall_of_findings_that_look_alike():
     x = np.zeros((600, secrets.WIDTH), np.int64)
     y = np.arange(600) % 6 == 0
