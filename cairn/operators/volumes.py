@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FOREGROUND, BACKGROUND, UNKNOWN = 1, 0, -1
 # The greatest distance of a foreground voxel.
@@ -411,8 +412,9 @@ def augment(patches: DataFrame, shape=(3, 3, 3), as_lines: bool = False) -> Data
     perms = permutations(shape)
     others = [c for c in patches.columns if c != "neighbours"]
     fields = [f for f in patches.schema.fields if f.name != "neighbours"]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields)
-    schema = f"{schema}, transform int, neighbours array<smallint>" if schema else "transform int, neighbours array<smallint>"
+    # no value of a patch is null; without this in the schema Spark tests every one of them
+    values = T.ArrayType(T.ShortType(), containsNull=False)
+    schema = T.StructType([*fields, T.StructField("transform", T.IntegerType()), T.StructField("neighbours", values)])
 
     def run(batches):
         import numpy as np

@@ -131,6 +131,27 @@ def test_augment_table(spark):
     assert got == AUGMENTED
 
 
+def test_augmented_values_are_not_tested_for_null(spark, small):
+    folder, _ = small
+    examples = plans.augment_patches(spark, folder)
+    assert examples.schema["neighbours"].dataType.containsNull is False
+    patches = {(r.stack_id, r.x, r.y, r.z): r for r in plans.extract_patches(spark, folder).collect()}
+    rows = examples.collect()
+    assert len(rows) == 8 * len(patches) > 0
+    for r in rows:
+        patch = patches[r.stack_id, r.x, r.y, r.z]
+        assert r.label == patch.label and r.neighbours == [patch.neighbours[i] for i in vol.permutations((3, 3, 3))[r.transform]]
+
+
+def test_augment_reads_null_labels_repeated_and_no_rows(spark):
+    patch = list(range(9))
+    df = spark.createDataFrame([(None, patch), (1, patch), (1, patch)], "label int, neighbours array<smallint>")
+    rows = vol.augment(df, (3, 3, 1)).collect()
+    assert sorted((r.transform, r.label or 0) for r in rows) == sorted((t, k) for t in range(8) for k in (0, 1, 1))
+    assert {(r.transform, " ".join(map(str, r.neighbours))) for r in rows} == set(AUGMENTED.items())
+    assert vol.augment(df.where("label > 1"), (3, 3, 1)).count() == 0
+
+
 def test_augment_matches_numpy_non_square(spark):
     X, Y, Z = 3, 5, 3
     p = np.arange(X * Y * Z).reshape(X, Y, Z)
