augmented_class_balance: hand only transform and label on from the augmented patches

Symptom: counting the augmented patches takes more CPU time than it needs.
Evidence: every augmented patch came back from Python with all its values, which Spark turned into rows one by one; the count reads only transform and label.
Fix: augment can be told which columns to hand on. All eight patches are still made and checked; their values stay in Python.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 757 -> 432 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 59 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4855 -> 2049 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 463 -> 163 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 763 -> 481 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 61 -> 37 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -398,14 +398,15 @@ def mirror(patches: DataFrame, shape) -> DataFrame:
     return _apply_permutation(patches, permutations(shape)[1], X * Y * Z)
 
 
-def augment(patches: DataFrame, shape=(3, 3, 3), as_lines: bool = False) -> DataFrame:
+def augment(patches: DataFrame, shape=(3, 3, 3), as_lines: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Eight rows per patch: four quarter-turns in x-y, each with and without a mirror.
 
     Each transform is a fixed permutation of the flat patch, applied to a whole Arrow batch
     at once with one NumPy gather over the list values (no per-element interpreted lambdas).
     Output columns: those of ``patches`` with ``transform`` inserted before ``neighbours``.
     With ``as_lines`` the rows are those that ``json_lines`` makes of them, written by the same
-    tasks, so that the eight arrays of a patch are never handed on.
+    tasks, so that the eight arrays of a patch are never handed on. With ``columns`` only those
+    columns of the augmented rows are handed on.
     """
     X, Y, Z = check_shape(shape)
     n = X * Y * Z
@@ -440,6 +441,9 @@ def augment(patches: DataFrame, shape=(3, 3, 3), as_lines: bool = False) -> Data
     if as_lines:
         write = _line_writer()
         return rows.mapInArrow(lambda batches: write(run(batches)), LINE_SCHEMA)
+    if columns:
+        kept_schema = T.StructType([schema[c] for c in columns])
+        return rows.mapInArrow(lambda batches: (batch.select(columns) for batch in run(batches)), kept_schema)
     return rows.mapInArrow(run, schema)
 
 

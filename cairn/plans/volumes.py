@@ -104,7 +104,7 @@ def training_set(
 def augmented_class_balance(spark: SparkSession, folder: str, shape=(3, 3, 3)) -> DataFrame:
     """Training examples per transform and label, counted over the augmented patches themselves."""
     return (
-        vol.augment(extract_patches(spark, folder, shape), shape)
+        vol.augment(extract_patches(spark, folder, shape), shape, columns=["transform", "label"])
         .groupBy("transform", "label")
         .agg(F.count("*").alias("examples"))
         .select(F.col("transform").cast("int"), "label", "examples")

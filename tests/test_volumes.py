@@ -250,6 +250,25 @@ def test_class_balance(spark, small):
         assert n == per_label[label]
 
 
+def test_class_balance_reads_no_patch_values_back(spark, small):
+    folder, _ = small
+    balance = plans.augmented_class_balance(spark, folder)
+    plan = balance._jdf.queryExecution().optimizedPlan().toString()
+    augmented = next(line for line in plan.splitlines() if "MapInArrow" in line)
+    assert augmented.count("neighbours#") == 1 and "[transform#" in augmented  # the patches go in, only the keys come out
+    whole = plans.augment_patches(spark, folder).groupBy("transform", "label").count()
+    assert sorted(map(tuple, balance.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_augment_hands_on_chosen_columns_of_odd_rows(spark):
+    df = spark.createDataFrame([(None, [1] * 9), (1, [2] * 9), (1, [2] * 9)], "label int, neighbours array<smallint>")
+    whole = vol.augment(df, (3, 3, 1)).select("transform", "label").collect()
+    chosen = vol.augment(df, (3, 3, 1), columns=["transform", "label"])
+    assert chosen.columns == ["transform", "label"] and sorted(map(str, chosen.collect())) == sorted(map(str, whole))
+    with pytest.raises(Exception, match="must hold 9 values"):
+        vol.augment(df.selectExpr("label", "slice(neighbours, 1, 8) AS neighbours"), (3, 3, 1), columns=["label"]).collect()
+
+
 def test_training_job_writes_everything(spark, small, scratch):
     folder, volumes = small
     pages = spark.read.parquet(os.path.join(folder, "stack_pages.parquet"))
