strong_components: keep the links in place between the rounds of a search

Symptom: the search shuffles 521 MB for 0.03 GB of pages.
Evidence: each round forward and backward shuffled and sorted all links again, about 17 MB, though only the newest vertices had changed.
Fix: the links are partitioned and sorted once per search, and the rounds move only vertices. A vertex with very many links is dealt over several partitions; the broadcast list of such vertices has at most two per partition. The same search serves stack_objects, whose cost was not measured.
Effect: at 1 GB of input CPU 1232 -> 1253 s, shuffle 6.91 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 202 -> 153 MB; at 6 GB of input CPU 4983 -> 4252 s, shuffle 45.56 -> 25.81 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 440 -> 275 MB; with hot keys, at 1 GB of input CPU 1099 -> 1398 s, shuffle 6.91 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 202 -> 153 MB.

@@ -9,14 +9,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.operators.pagerank import checkpoint_partitioned
+
+
+def _dealt(links: DataFrame, end: str) -> tuple[DataFrame, DataFrame]:
+    """``links`` saved in partitions by ``end`` (``src`` or ``dst``), so that joining them every round moves none of them.
+
+    An end with more links than partitions hold on average is heavy: its links are dealt over several ``part``s by a
+    hash of the other end. The heavy ends are returned with their number of ``parts``. There are at most twice as many
+    as partitions, so they are broadcast.
+    """
+    count = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(1, links.count() // count)
+    degrees = links.groupBy(end).agg(F.count("*").alias("links"))
+    parts = F.least(F.lit(count), F.ceil(F.col("links") / share)).cast("int")
+    heavy = degrees.where(F.col("links") > share).select(end, parts.alias("parts")).checkpoint()
+    part = F.pmod(F.xxhash64("dst" if end == "src" else "src"), F.coalesce("parts", F.lit(1))).cast("int")
+    placed = links.join(F.broadcast(heavy), end, "left").withColumn("part", part).drop("parts")
+    return checkpoint_partitioned(placed.repartition(count, end, "part").sortWithinPartitions(end, "part")), heavy
+
+
+def _for_each_part(rows: DataFrame, heavy: DataFrame, end: str) -> DataFrame:
+    """``rows`` with their ``id`` as ``end``, once for every part that holds links of it."""
+    parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+    placed = rows.withColumnRenamed("id", end).join(F.broadcast(heavy), end, "left")
+    return placed.withColumn("part", F.explode(parts)).drop("parts")
+
 
 def smallest_reaching(links: DataFrame) -> DataFrame:
     """``(id, label)`` for every end of a link ``(src, dst)``: the smallest id from which links lead to it, or its own."""
     ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     labels = ends.select("id", F.col("id").alias("label")).checkpoint()
     newest = labels
+    links, heavy = _dealt(links, "src")
     while not newest.isEmpty():
-        heard = links.join(newest, links.src == newest.id).groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("heard"))
+        told = links.join(_for_each_part(newest, heavy, "src"), ["src", "part"])
+        heard = told.groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("heard"))
         both = labels.join(heard, "id", "left")
         lower = F.coalesce(F.col("heard") < F.col("label"), F.lit(False))
         told = both.select("id", F.when(lower, F.col("heard")).otherwise(F.col("label")).alias("label"), lower.alias("new")).checkpoint()
@@ -51,11 +79,12 @@ def strong_components(vertices: DataFrame, links: DataFrame) -> DataFrame:
             .join(label.select(F.col("id").alias("dst"), F.col("label").alias("other")), "dst")
             .where("label = other").select("src", "dst", "label").checkpoint()
         )
+        within, heavy = _dealt(within, "dst")
         newest = label.where("id = label").checkpoint()
         members = newest
         while not newest.isEmpty():
             newest = (
-                within.join(newest.select(F.col("id").alias("dst")), "dst", "left_semi")
+                within.join(_for_each_part(newest.select("id"), heavy, "dst"), ["dst", "part"], "left_semi")
                 .select(F.col("src").alias("id"), "label").distinct()
                 .join(members, "id", "left_anti").checkpoint()
             )
